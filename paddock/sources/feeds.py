@@ -12,7 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DataType, DateType, DoubleType, FloatType, IntegerType, LongType,
+                               StringType, StructField, StructType)
 
 from paddock.functions.scalars import event_timestamp, full_name
 
@@ -36,7 +37,7 @@ class Feed:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return _schema(self.ddl)
 
     @property
     def columns(self) -> list[str]:
@@ -53,6 +54,22 @@ class Feed:
         return df.select(*cols)
 
 
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "DOUBLE": DoubleType(),
+    "FLOAT": FloatType(), "DATE": DateType(),
+}
+_NAME = StructType([StructField("forename", StringType()), StructField("surname", StringType())])
+
+
+def _schema(ddl: str) -> StructType:
+    """Schema of a feed's column list; the only nested type is the driver's name struct."""
+    fields = []
+    for part in ddl.replace("STRUCT<forename: STRING, surname: STRING>", "NAME").split(","):
+        col, typ = part.split()
+        fields.append(StructField(col, _NAME if typ == "NAME" else _TYPES[typ]))
+    return StructType(fields)
+
+
 def _processed_expr(feed: str, out: str, src: str) -> Column:
     if feed == "drivers" and out == "name":
         return full_name(F.col("name.forename"), F.col("name.surname"))
