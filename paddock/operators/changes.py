@@ -86,23 +86,44 @@ def merge(target: DataFrame, source: DataFrame, keys, on_match: dict[str, Column
     return nxt, counts
 
 
+def touched_partitions(target: DataFrame, source: DataFrame, keys, partition_by: str) -> DataFrame:
+    """Partition values a keyed change may rewrite: the source's own, plus, when the key does not
+    fix the partition, those of target rows sharing a key with the source."""
+    touched = source.select(partition_by)
+    if partition_by not in keys:
+        matched = target.select(*keys, partition_by).join(source.select(*keys).distinct(), list(keys), "left_semi")
+        touched = touched.unionByName(matched.select(partition_by))
+    return touched.distinct()
+
+
 def upsert_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str) -> None:
-    """Upsert ``source`` into a stored table partitioned by a column that is part of the key.
+    """Upsert ``source`` into a stored table partitioned by ``partition_by``.
 
-    The first load creates the table.  Later loads read only the partitions the source touches
-    (a semi-join on the partition column, pruned at the scan), and replace just those partitions.
+    The first load creates the table.  Later loads read only the partitions the change touches (a
+    semi-join on the partition column, pruned at the scan) and replace just those partitions.
     """
-    if partition_by not in keys:
-        raise ValueError("the partition column must be part of the key to scope the rewrite")
     if not layer.exists(table):
         layer.save(source, table, partition_by)
         return
     target = layer.read(table)
-    touched = source.select(partition_by).distinct()
-    scoped = target.join(touched, partition_by, "left_semi")
+    scoped = target.join(touched_partitions(target, source, keys, partition_by), partition_by, "left_semi")
     layer.replace_partitions_from(upsert(scoped, source.select(*target.columns), keys), table, partition_by)
 
 
+def merge_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str,
+                on_match: dict[str, Column], on_insert: dict[str, Column]) -> None:
+    """``merge`` applied to a stored partitioned table, rewriting only the touched partitions.
+
+    The first load creates the table from the source shaped by ``on_insert``.
+    """
+    if not layer.exists(table):
+        raise ValueError(f"table {table} must exist before merging into it")
+    target = layer.read(table)
+    scoped = target.join(touched_partitions(target, source, keys, partition_by), partition_by, "left_semi")
+    nxt, _ = merge(scoped, source, keys, on_match, on_insert)
+    layer.replace_partitions_from(nxt, table, partition_by)
+
+
 def delete_from_table(layer: Layer, table: str, where: Column, partition_by: str) -> None:
     """Delete matching rows from a stored partitioned table; partitions left empty are dropped."""
     target = layer.read(table)

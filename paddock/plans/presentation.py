@@ -31,7 +31,7 @@ def races_with_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
 
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
                  constructors: DataFrame, file_date: str | None = None,
-                 created_at: Column | None = None) -> DataFrame:
+                 created_at: Column | None = None, keep_columns=()) -> DataFrame:
     """One wide row per result: race, circuit, driver and team attached by inner joins.
 
     With ``file_date`` only results last written by that delivery are kept.  ``created_at`` is
@@ -41,7 +41,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
     if file_date is not None:
         res = res.where(F.col("file_date") == F.lit(file_date))
     res = res.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
-                     F.col("time").alias("race_time"), "points", "position", "file_date")
+                     F.col("time").alias("race_time"), "points", "position", "file_date", *keep_columns)
     rc = races_with_circuits(races, circuits).drop("country")
     d = drivers.select("driver_id", F.col("name").alias("driver_name"),
                        F.col("number").alias("driver_number"),
@@ -51,7 +51,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
               .join(d, "driver_id", "inner")
               .join(t, "constructor_id", "inner"))
     created = created_at if created_at is not None else F.current_timestamp()
-    return joined.select(*RACE_RESULTS_COLUMNS, created.alias("created_date"))
+    return joined.select(*RACE_RESULTS_COLUMNS, created.alias("created_date"), *keep_columns)
 
 
 def _season_rank() -> Column:
