@@ -268,7 +268,7 @@ pr AS (SELECT raceId, driverId, sum(CAST(points AS DOUBLE)) AS race_points
        FROM cur_results WHERE driverId IS NOT NULL GROUP BY raceId, driverId)
 SELECT pr.raceId AS race_id, pr.driverId AS driver_id, r.year AS race_year, r.date AS race_date,
        race_points,
-       sum(race_points) OVER (PARTITION BY r.year, pr.driverId ORDER BY r.date, r.raceId
+       sum(race_points) OVER (PARTITION BY r.year, pr.driverId ORDER BY r.date ASC NULLS LAST, r.raceId
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
 FROM pr JOIN snap_races r USING (raceId)
 """
