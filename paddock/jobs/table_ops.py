@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.jobs.common import CURRENT_SQL, current_race_results
 from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import delete_from_table, insert_missing, update_table
+from paddock.operators.changes import delete_from_table, insert_missing, scope_partitions, update_table
 from paddock.operators.current import current_feed, state_after
 from paddock.plans import presentation as P
 from paddock.sources.feeds import feed
@@ -155,8 +155,7 @@ def insert_missing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     source = feed("lap_times").to_processed(
         read_delivery(spark, source_dir, "lap_times", dates[-1]).dropDuplicates()).select(*LAP_COLUMNS)
     target = layer_table.read("lap_times")
-    touched = source.select("race_id").distinct()
-    scoped = target.join(touched, "race_id", "left_semi")
+    scoped = scope_partitions(target, "race_id", source.select("race_id").distinct())
     layer_table.replace_partitions_from(insert_missing(scoped, source, ["race_id", "driver_id", "lap"]),
                                         "lap_times", "race_id")
     return layer_table.read("lap_times").select(*LAP_COLUMNS)

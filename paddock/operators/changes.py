@@ -96,17 +96,30 @@ def touched_partitions(target: DataFrame, source: DataFrame, keys, partition_by:
     return touched.distinct()
 
 
+def scope_partitions(target: DataFrame, partition_by: str, touched: DataFrame) -> DataFrame:
+    """Target rows in the touched partitions.
+
+    Only the distinct partition values reach the driver (as many as the table has partitions at
+    most); filtering on them as literals lets Spark list and read just those partition folders.
+    """
+    values = [r[0] for r in touched.collect()]
+    cond = F.col(partition_by).isin([v for v in values if v is not None])
+    if any(v is None for v in values):
+        cond = cond | F.col(partition_by).isNull()
+    return target.where(cond)
+
+
 def upsert_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str) -> None:
     """Upsert ``source`` into a stored table partitioned by ``partition_by``.
 
-    The first load creates the table.  Later loads read only the partitions the change touches (a
-    semi-join on the partition column, pruned at the scan) and replace just those partitions.
+    The first load creates the table.  Later loads read only the partitions the change touches
+    and replace just those partitions.
     """
     if not layer.exists(table):
         layer.save(source, table, partition_by)
         return
     target = layer.read(table)
-    scoped = target.join(touched_partitions(target, source, keys, partition_by), partition_by, "left_semi")
+    scoped = scope_partitions(target, partition_by, touched_partitions(target, source, keys, partition_by))
     layer.replace_partitions_from(upsert(scoped, source.select(*target.columns), keys), table, partition_by)
 
 
@@ -119,7 +132,7 @@ def merge_table(layer: Layer, table: str, source: DataFrame, keys, partition_by:
     if not layer.exists(table):
         raise ValueError(f"table {table} must exist before merging into it")
     target = layer.read(table)
-    scoped = target.join(touched_partitions(target, source, keys, partition_by), partition_by, "left_semi")
+    scoped = scope_partitions(target, partition_by, touched_partitions(target, source, keys, partition_by))
     nxt, _ = merge(scoped, source, keys, on_match, on_insert)
     layer.replace_partitions_from(nxt, table, partition_by)
 
@@ -128,7 +141,7 @@ def delete_from_table(layer: Layer, table: str, where: Column, partition_by: str
     """Delete matching rows from a stored partitioned table; partitions left empty are dropped."""
     target = layer.read(table)
     touched = target.where(F.coalesce(where, F.lit(False))).select(partition_by).distinct()
-    scoped = target.join(touched, partition_by, "left_semi")
+    scoped = scope_partitions(target, partition_by, touched)
     survivors = delete(scoped, where)
     emptied = touched.join(survivors.select(partition_by).distinct(), partition_by, "left_anti")
     emptied_values = [r[0] for r in emptied.collect()]
@@ -146,5 +159,5 @@ def update_table(layer: Layer, table: str, where: Column, assignments: dict[str,
         raise ValueError("updating the partition column would move rows between partitions")
     target = layer.read(table)
     touched = target.where(F.coalesce(where, F.lit(False))).select(partition_by).distinct()
-    scoped = target.join(touched, partition_by, "left_semi")
-    layer.replace_partitions_from(update(scoped, where, assignments), table, partition_by)
+    layer.replace_partitions_from(update(scope_partitions(target, partition_by, touched), where, assignments),
+                                  table, partition_by)
