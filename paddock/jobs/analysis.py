@@ -315,3 +315,49 @@ GROUP BY ALL
 def approx_distinct_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     t = current_tables(spark, source_dir, ["results", "races"])
     return R.approx_distinct_drivers(t["results"], t["races"])
+
+
+def championship_clinch(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paddock.plans.strategy import championship_clinch as clinch
+    return clinch(current_feed(spark, source_dir, "results"), _calendar(spark, source_dir))
+
+
+def undercut_analysis(spark: SparkSession, source_dir: str, window: int = 3) -> DataFrame:
+    from paddock.plans.strategy import undercut_attempts
+    return undercut_attempts(_laps(spark, source_dir), current_feed(spark, source_dir, "pit_stops"), window)
+
+
+def team_pace_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paddock.plans.strategy import team_pace_gap as gap
+    return gap(_laps(spark, source_dir), current_feed(spark, source_dir, "results"), _calendar(spark, source_dir))
+
+
+TEAM_PACE_GAP_SQL = "WITH " + CURRENT_SQL + """,
+team_of AS (SELECT DISTINCT raceId, driverId, constructorId FROM cur_results
+            WHERE driverId IS NOT NULL AND constructorId IS NOT NULL),
+timed AS (SELECT * FROM cur_lap_times WHERE milliseconds IS NOT NULL),
+fastest AS (SELECT raceId, min(milliseconds) AS fastest FROM timed GROUP BY raceId),
+best AS (SELECT t.raceId, o.constructorId, min(t.milliseconds) AS best
+         FROM timed t JOIN team_of o USING (raceId, driverId) GROUP BY ALL)
+SELECT r.year AS race_year, b.constructorId AS constructor_id, count(*) AS races,
+       quantile_cont(b.best / f.fastest - 1, 0.5) AS median_gap
+FROM best b JOIN fastest f USING (raceId) JOIN snap_races r USING (raceId) GROUP BY ALL
+"""
+
+
+def lap_time_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paddock.plans.strategy import lap_time_consistency as consistency
+    return consistency(_laps(spark, source_dir), current_feed(spark, source_dir, "pit_stops"))
+
+
+LAP_TIME_CONSISTENCY_SQL = "WITH " + CURRENT_SQL + """,
+pit AS (SELECT DISTINCT raceId, driverId, lap FROM cur_pit_stops WHERE lap IS NOT NULL),
+pit_laps AS (SELECT raceId, driverId, lap FROM pit UNION SELECT raceId, driverId, lap + 1 FROM pit),
+green AS (SELECT l.* FROM cur_lap_times l
+          WHERE l.milliseconds IS NOT NULL AND l.lap > 1
+            AND NOT EXISTS (SELECT 1 FROM pit_laps p WHERE p.raceId = l.raceId AND p.driverId = l.driverId
+                            AND p.lap = l.lap))
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS green_laps, stddev_samp(milliseconds) AS stddev_ms,
+       quantile_cont(milliseconds, 0.75) - quantile_cont(milliseconds, 0.25) AS iqr_ms
+FROM green GROUP BY raceId, driverId
+"""
