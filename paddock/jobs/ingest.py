@@ -254,3 +254,39 @@ def layer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     load_all(spark, source_dir, layer)
     return layer.profile()
 
+
+
+def _stored_count_sql(name: str, upto: str) -> str:
+    """Rows a processed table holds once every delivery up to ``upto`` (a SQL date expression) is
+    loaded: a dimension keeps that snapshot's rows as delivered, a fact one row per natural key."""
+    spec = feed(name)
+    if spec.kind != FACT:
+        return f"SELECT count(*) FROM {name} WHERE file_date = (SELECT max(file_date) FROM {name} WHERE file_date <= {upto})"
+    keys = ", ".join(spec.keys)
+    return f"SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {name} WHERE file_date <= {upto})"
+
+
+_LAST = "(SELECT max(file_date) FROM results)"
+_FIRST = "(SELECT min(file_date) FROM results)"
+
+LOAD_ALL_DELIVERIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS feed, ({_stored_count_sql(n, _LAST)}) AS rows_stored" for n in LOAD_ORDER)
+
+INGEST_DELIVERY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS feed, (SELECT count(*) FROM {n} WHERE file_date = {_FIRST}) AS rows_read, "
+    f"({_stored_count_sql(n, _FIRST)}) AS rows_stored" for n in LOAD_ORDER)
+
+RERUN_DELIVERY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS feed, ({_stored_count_sql(n, _LAST)}) AS rows_stored, CAST(0 AS BIGINT) AS rows_changed"
+    for n in LOAD_ORDER)
+
+RESUME_INTERRUPTED_LOAD_SQL = RERUN_DELIVERY_SQL
+
+PARTITION_PROFILE_SQL = """
+SELECT year AS race_year, count(*) AS rows FROM races
+WHERE file_date = (SELECT max(file_date) FROM races) GROUP BY year
+"""
+
+LAYER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, 'MANAGED' AS kind, {len(processed_columns(n))} AS columns, "
+    f"({_stored_count_sql(n, _LAST)}) AS rows" for n in LOAD_ORDER)
