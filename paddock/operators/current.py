@@ -25,13 +25,18 @@ def latest_per_key(df: DataFrame, keys, order_col: str = "file_date") -> DataFra
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_snapshot(df: DataFrame, file_date: str | None = None) -> DataFrame:
-    """Rows of one snapshot (the latest by default), identical repeated rows once."""
+def latest_snapshot(df: DataFrame, file_date: str | None = None, keys=None) -> DataFrame:
+    """Rows of one snapshot (the latest by default), identical repeated rows once.
+
+    Within a snapshot, rows with equal key are copies, so with ``keys`` the rows are deduplicated
+    on the key alone; Spark then reads only the columns the caller uses.
+    """
     if file_date is None:
         target = df.select(F.max("file_date")).scalar()
     else:
         target = F.lit(file_date)
-    return df.where(F.col("file_date") == target).dropDuplicates()
+    snap = df.where(F.col("file_date") == target)
+    return snap.dropDuplicates(list(keys)) if keys else snap.dropDuplicates()
 
 
 def current_feed(spark: SparkSession, source_dir: str, name: str, processed: bool = True,
@@ -40,7 +45,7 @@ def current_feed(spark: SparkSession, source_dir: str, name: str, processed: boo
     spec = feed(name)
     raw = read_feed(spark, source_dir, name)
     if spec.kind == DIMENSION:
-        cur = latest_snapshot(raw, snapshot_date)
+        cur = latest_snapshot(raw, snapshot_date, spec.keys)
     else:
         cur = latest_per_key(raw, spec.keys)
     return spec.to_processed(cur) if processed else cur
