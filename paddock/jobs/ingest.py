@@ -77,7 +77,7 @@ def ingest_delivery(spark: SparkSession, source_dir: str, layer: Layer, file_dat
             rows_read = load_feed(spark, source_dir, layer, name, file_date, data_source)
         except Exception as exc:
             raise DeliveryLoadError(name, file_date, exc) from exc
-        stored = layer.read(name).count() if layer.exists(name) else 0
+        stored = layer.row_count(name) if layer.exists(name) else 0
         report.append((name, rows_read, stored))
     return spark.createDataFrame(report, "feed string, rows_read bigint, rows_stored bigint")
 
@@ -94,7 +94,7 @@ def load_all(spark: SparkSession, source_dir: str, layer: Layer, data_source: st
 
 
 def stored_counts(layer: Layer) -> DataFrame:
-    rows = [(n, layer.read(n).count() if layer.exists(n) else 0) for n in LOAD_ORDER]
+    rows = [(n, layer.row_count(n) if layer.exists(n) else 0) for n in LOAD_ORDER]
     return layer.spark.createDataFrame(rows, "feed string, rows_stored bigint")
 
 

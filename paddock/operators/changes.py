@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import Layer
+from paddock.operators.tables import Layer, in_partitions
 
 
 class DuplicateKeyError(ValueError):
@@ -102,11 +102,7 @@ def scope_partitions(target: DataFrame, partition_by: str, touched: DataFrame) -
     Only the distinct partition values reach the driver (as many as the table has partitions at
     most); filtering on them as literals lets Spark list and read just those partition folders.
     """
-    values = [r[0] for r in touched.collect()]
-    cond = F.col(partition_by).isin([v for v in values if v is not None])
-    if any(v is None for v in values):
-        cond = cond | F.col(partition_by).isNull()
-    return target.where(cond)
+    return in_partitions(target, partition_by, [r[0] for r in touched.collect()])
 
 
 def upsert_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str) -> None:

@@ -21,6 +21,7 @@ from paddock.operators import storage
 from paddock.session import work_dir
 
 _DROP_BATCH = 500
+ROW_COUNT = "paddock.row_count"
 
 
 @contextlib.contextmanager
@@ -45,8 +46,22 @@ def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def in_partitions(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows of ``df`` whose partition value is listed; literal values let Spark prune folders."""
+    values = list(values)
+    cond = F.col(column).isin([v for v in values if v is not None])
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 class Layer:
-    """A catalog database whose managed tables live under one storage location."""
+    """A catalog database whose managed tables live under one storage location.
+
+    Each table's row count is kept as a table property and updated by every write from the rows
+    it wrote and the rows of the partitions it replaced, so reporting a count never scans the
+    table.  A table written by other means falls back to counting once.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
@@ -76,10 +91,23 @@ class Layer:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
+    def _set_rows(self, table: str, rows: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{ROW_COUNT}' = '{int(rows)}')")
+
+    def row_count(self, table: str) -> int:
+        """Rows stored, from the maintained property (counted once if it is missing)."""
+        props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
+        if ROW_COUNT in props:
+            return int(props[ROW_COUNT])
+        rows = self.read(table).count()
+        self._set_rows(table, rows)
+        return rows
+
     # Writes -------------------------------------------------------------------------------
 
     def save(self, df: DataFrame, table: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
         """Create or wholly replace a managed table."""
+        rows = df.count()
         writer = df
         if partition_by:
             writer = df.repartition(partition_by)
@@ -87,6 +115,7 @@ class Layer:
         if partition_by:
             w = w.partitionBy(partition_by)
         w.saveAsTable(self.name(table))
+        self._set_rows(table, rows)
 
     def create_as(self, df: DataFrame, table: str) -> bool:
         """Materialise a query once; if the table exists nothing changes.  Returns True if created."""
@@ -97,18 +126,26 @@ class Layer:
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows, matching columns by name; duplicates are kept."""
+        before = self.row_count(table)
         target_cols = self.read(table).columns
+        added = df.count()
         df.select(*target_cols).write.insertInto(self.name(table), overwrite=False)
+        self._set_rows(table, before + added)
 
     def overwrite_partitions(self, df: DataFrame, table: str, partition_by: str) -> None:
         """Create the table, or replace only the partitions present in ``df``."""
         if not self.exists(table):
             self.save(df, table, partition_by)
             return
+        before = self.row_count(table)
+        values = [r[0] for r in df.select(partition_by).distinct().collect()]
+        replaced = in_partitions(self.read(table), partition_by, values).count()
+        written = df.count()
         cols = self.read(table).columns
         with _dynamic_partition_overwrite(self.spark):
             (df.select(*cols).repartition(partition_by)
              .write.insertInto(self.name(table), overwrite=True))
+        self._set_rows(table, before - replaced + written)
 
     def replace_partitions_from(self, next_state: DataFrame, table: str, partition_by: str) -> None:
         """Write ``next_state`` (which may read ``table``) over its partitions via a staged copy."""
@@ -132,9 +169,12 @@ class Layer:
     def drop_partitions(self, table: str, column: str, values) -> int:
         """Drop the listed partition values; managed partitions lose their files."""
         listed = sorted({v for v in values if v is not None})
+        before = self.row_count(table)
+        dropped = in_partitions(self.read(table), column, listed).count() if listed else 0
         for i in range(0, len(listed), _DROP_BATCH):
             specs = ", ".join(f"PARTITION ({column}={_literal(v)})" for v in listed[i:i + _DROP_BATCH])
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
+        self._set_rows(table, before - dropped)
         return len(listed)
 
     # Profiles -----------------------------------------------------------------------------
@@ -146,12 +186,7 @@ class Layer:
     def profile(self) -> DataFrame:
         """Each table's kind, column count and row count."""
         rows = []
-        counts = None
         for t in self.spark.catalog.listTables(self.database):
-            cols = len(self.spark.catalog.listColumns(t.name, self.database))
-            rows.append((t.name, t.tableType, cols))
-            c = self.read(t.name).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(t.name).alias("table_name"), "rows")
-            counts = c if counts is None else counts.unionByName(c)
-        meta = self.spark.createDataFrame(rows, "table_name string, kind string, columns int")
-        return meta.join(counts, "table_name").select("table_name", "kind", "columns", "rows")
+            cols = len(self.read(t.name).columns)
+            rows.append((t.name, t.tableType, cols, self.row_count(t.name)))
+        return self.spark.createDataFrame(rows, "table_name string, kind string, columns int, rows bigint")

@@ -79,6 +79,7 @@ def test_upsert_table_rewrites_only_touched_partitions(spark):
     assert rows(layer.read("t"), "id", "race", "v") == [(1, 10, "a"), (2, 10, "B"), (3, 20, "c"), (4, 10, "d")]
     after = _files(loc)
     assert all(after.get(p) == m for p, m in untouched.items())
+    assert layer.row_count("t") == layer.read("t").count() == 4
 
 
 def test_delete_from_table_drops_emptied_partitions(spark):
@@ -91,6 +92,7 @@ def test_delete_from_table_drops_emptied_partitions(spark):
     assert not os.path.exists(local_path(f"{layer.location}/t/race=20"))
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {layer.name('t')}").collect()]
     assert sorted(parts) == ["race=10", "race=30"]
+    assert layer.row_count("t") == 2
 
 
 def test_overwrite_partitions_keeps_other_partitions(spark):
@@ -98,6 +100,8 @@ def test_overwrite_partitions_keeps_other_partitions(spark):
     layer.overwrite_partitions(spark.createDataFrame([(1, 2020), (2, 2021)], "id long, race_year int"), "t", "race_year")
     layer.overwrite_partitions(spark.createDataFrame([(3, 2021)], "id long, race_year int"), "t", "race_year")
     assert rows(layer.read("t"), "id", "race_year") == [(1, 2020), (3, 2021)]
+    layer.append(spark.createDataFrame([(3, 2021)], "id long, race_year int"), "t")
+    assert layer.row_count("t") == layer.read("t").count() == 3
 
 
 def test_create_as_is_a_no_op_when_present(spark):
