@@ -7,7 +7,6 @@ names none, as in tests on one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,6 +63,3 @@ def local_path(uri: str) -> str:
         return uri[len("file:"):]
     return uri
 
-
-def is_local(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or os.path.isabs(uri)
