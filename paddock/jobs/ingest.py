@@ -230,9 +230,9 @@ def resume_interrupted_load(spark: SparkSession, source_dir: str, stop_after: st
     """Stop the latest delivery after ``stop_after`` is stored, run it again from the start, and
     compare every table with an uninterrupted full load."""
     dates = delivery_dates(spark, source_dir)
-    reference = fresh_layer(spark)
-    load_all(spark, source_dir, reference)
-    expected = _snapshot_tables(spark, reference)
+    uninterrupted = fresh_layer(spark)
+    load_all(spark, source_dir, uninterrupted)
+    expected = _snapshot_tables(spark, uninterrupted)
     layer = fresh_layer(spark)
     load_all(spark, source_dir, layer, until=dates[-2] if len(dates) > 1 else "")
     order = list(LOAD_ORDER)
