@@ -161,3 +161,24 @@ LEFT JOIN (SELECT file_date, count(*) AS repeated_keys FROM (
 
 
 VALIDATE_DELIVERY_SQL = "\nUNION ALL\n".join(_validate_sql(n) for n in LOAD_ORDER)
+
+
+def _dimension_changes_sql(name: str) -> str:
+    key = FEEDS[name].keys[0]
+    same = " AND ".join(f"c.{col} IS NOT DISTINCT FROM p.{col}" for col in FEEDS[name].columns)
+    return f"""
+SELECT '{name}' AS table_name, file_date, id, change FROM (
+  WITH s AS (SELECT DISTINCT * FROM {name} WHERE {key} IS NOT NULL),
+  d AS (SELECT file_date, lag(file_date) OVER (ORDER BY file_date) AS prev FROM (SELECT DISTINCT file_date FROM s)),
+  cur AS (SELECT s.*, d.prev FROM s JOIN d USING (file_date) WHERE d.prev IS NOT NULL)
+  SELECT c.file_date, c.{key} AS id, 'added' AS change FROM cur c
+  WHERE NOT EXISTS (SELECT 1 FROM s p WHERE p.file_date = c.prev AND p.{key} = c.{key})
+  UNION ALL
+  SELECT d.file_date, p.{key}, 'removed' FROM s p JOIN d ON p.file_date = d.prev
+  WHERE NOT EXISTS (SELECT 1 FROM s c WHERE c.file_date = d.file_date AND c.{key} = p.{key})
+  UNION ALL
+  SELECT c.file_date, c.{key}, 'changed' FROM cur c JOIN s p ON p.file_date = c.prev AND p.{key} = c.{key}
+  WHERE NOT ({same}))"""
+
+
+DIMENSION_CHANGES_SQL = "\nUNION ALL\n".join(_dimension_changes_sql(n) for n in DIMENSIONS)
