@@ -182,3 +182,23 @@ SELECT '{name}' AS table_name, file_date, id, change FROM (
 
 
 DIMENSION_CHANGES_SQL = "\nUNION ALL\n".join(_dimension_changes_sql(n) for n in DIMENSIONS)
+
+
+_DRIVER_VALUES = [c for c in FEEDS["drivers"].columns if c != "driverId"]
+
+DRIVER_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM drivers WHERE driverId IS NOT NULL),
+dates AS (SELECT file_date, row_number() OVER (ORDER BY file_date) AS idx FROM (SELECT DISTINCT file_date FROM s)),
+x AS (SELECT s.*, dates.idx FROM s JOIN dates USING (file_date)),
+y AS (
+  SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1 OR NOT (""" + " AND ".join(
+    f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in _DRIVER_VALUES) + """) THEN 1 ELSE 0 END AS start
+  FROM x WINDOW w AS (PARTITION BY driverId ORDER BY idx)),
+z AS (SELECT *, sum(start) OVER (PARTITION BY driverId ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM y),
+v AS (SELECT driverId, run, min(idx) AS first_idx, max(idx) AS last_idx, min(file_date) AS valid_from
+      FROM z GROUP BY driverId, run)
+SELECT v.driverId AS driver_id, z.name.forename AS forename, z.name.surname AS surname, z.nationality, z.number,
+       z.dob, v.valid_from, n.file_date AS valid_to, n.file_date IS NULL AS is_current
+FROM v JOIN z ON z.driverId = v.driverId AND z.idx = v.first_idx
+LEFT JOIN dates n ON n.idx = v.last_idx + 1
+"""
