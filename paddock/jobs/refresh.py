@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import merge_table, upsert_table
+from paddock.operators.changes import merge_table, scope_partitions, upsert_table
 from paddock.operators.current import latest_snapshot
 from paddock.operators.tables import Layer
 from paddock.plans import presentation as P
@@ -56,7 +56,7 @@ def refresh_standings_table(layer: Layer, kind: str, file_date: str) -> None:
     """Recompute, in full, the seasons that ``file_date`` touched and replace those seasons."""
     rr = layer.read("race_results")
     touched = rr.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-    seasons = rr.join(touched, "race_year", "left_semi")
+    seasons = scope_partitions(rr, "race_year", touched)
     table = f"{kind}_standings"
     layer.replace_partitions_from(STANDINGS[kind](seasons), table, "race_year")
 
@@ -112,3 +112,37 @@ def refresh_calculated_results(spark: SparkSession, source_dir: str) -> DataFram
     for d in delivery_dates(spark, source_dir, ["results"]):
         refresh_calculated_table(spark, source_dir, layer, d)
     return layer.read("calculated_race_results").select(*CALCULATED_WIDE_COLUMNS)
+
+
+# The stored race results after every delivery is upserted: each delivery's rows joined with that
+# delivery's snapshots, one row per (race, driver name) with the lowest result id, the latest
+# delivery winning per named pair, and rows without a driver name always kept.
+REFRESHED_RACE_RESULTS_SQL = """
+rs AS (SELECT DISTINCT * FROM results),
+per_delivery AS (
+  SELECT r.file_date, r.resultId, r.raceId AS race_id, ra.year AS race_year,
+         d.name.forename || ' ' || d.name.surname AS driver_name, d.nationality AS driver_nationality,
+         k.name AS team, r.points, r.position
+  FROM rs r
+  JOIN (SELECT DISTINCT * FROM races) ra ON ra.raceId = r.raceId AND ra.file_date = r.file_date
+  JOIN (SELECT DISTINCT * FROM circuits) c ON c.circuitId = ra.circuitId AND c.file_date = r.file_date
+  JOIN (SELECT DISTINCT * FROM drivers) d ON d.driverId = r.driverId AND d.file_date = r.file_date
+  JOIN (SELECT DISTINCT * FROM constructors) k ON k.constructorId = r.constructorId AND k.file_date = r.file_date),
+dedup AS (
+  SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_date, race_id, driver_name ORDER BY resultId) AS k
+    FROM per_delivery) WHERE k = 1),
+refreshed AS (
+  SELECT * EXCLUDE (z) FROM (
+    SELECT *, row_number() OVER (PARTITION BY race_id, driver_name ORDER BY file_date DESC) AS z
+    FROM dedup WHERE driver_name IS NOT NULL) WHERE z = 1
+  UNION ALL SELECT * FROM dedup WHERE driver_name IS NULL)
+"""
+
+REFRESH_STANDINGS_SQL = "WITH " + REFRESHED_RACE_RESULTS_SQL + """,
+agg AS (
+  SELECT race_year, driver_name, driver_nationality, sum(CAST(points AS DOUBLE)) AS total_points,
+         CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins
+  FROM refreshed GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC) AS INT) AS rank FROM agg
+"""
