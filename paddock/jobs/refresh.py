@@ -120,9 +120,17 @@ def refresh_calculated_results(spark: SparkSession, source_dir: str) -> DataFram
 REFRESHED_RACE_RESULTS_SQL = """
 rs AS (SELECT DISTINCT * FROM results),
 per_delivery AS (
-  SELECT r.file_date, r.resultId, r.raceId AS race_id, ra.year AS race_year,
-         d.name.forename || ' ' || d.name.surname AS driver_name, d.nationality AS driver_nationality,
-         k.name AS team, r.points, r.position
+  SELECT r.file_date, r.resultId, r.raceId AS race_id, ra.year AS race_year, ra.name AS race_name,
+         CASE WHEN regexp_full_match(ra.time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+               AND CAST(substr(ra.time, 1, 2) AS INT) < 24 AND CAST(substr(ra.time, 4, 2) AS INT) < 60
+               AND CAST(substr(ra.time, 7, 2) AS INT) < 60
+              THEN make_timestamp(year(ra.date), month(ra.date), day(ra.date), CAST(substr(ra.time, 1, 2) AS BIGINT),
+                                  CAST(substr(ra.time, 4, 2) AS BIGINT), CAST(substr(ra.time, 7, 2) AS DOUBLE))
+         END AS race_date,
+         c.location AS circuit_location,
+         d.name.forename || ' ' || d.name.surname AS driver_name, d.number AS driver_number,
+         d.nationality AS driver_nationality, k.name AS team, r.grid, r.fastestLap AS fastest_lap,
+         r.time AS race_time, r.points, r.position
   FROM rs r
   JOIN (SELECT DISTINCT * FROM races) ra ON ra.raceId = r.raceId AND ra.file_date = r.file_date
   JOIN (SELECT DISTINCT * FROM circuits) c ON c.circuitId = ra.circuitId AND c.file_date = r.file_date
@@ -139,6 +147,12 @@ refreshed AS (
   UNION ALL SELECT * FROM dedup WHERE driver_name IS NULL)
 """
 
+REFRESHED_RACE_RESULTS_ROWS_SQL = "WITH " + REFRESHED_RACE_RESULTS_SQL + """
+SELECT race_id, race_year, race_name, race_date, circuit_location, driver_name, driver_number, driver_nationality,
+       team, grid, fastest_lap, race_time, points, position, file_date
+FROM refreshed
+"""
+
 REFRESH_STANDINGS_SQL = "WITH " + REFRESHED_RACE_RESULTS_SQL + """,
 agg AS (
   SELECT race_year, driver_name, driver_nationality, sum(CAST(points AS DOUBLE)) AS total_points,
