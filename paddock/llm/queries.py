@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import embedding_links, mixing, ngram_join, quality, url_filter
+from paddock.llm import decontaminate, embedding_links, mixing, ngram_join, quality, url_filter
 from paddock.llm.tables import stored
 
 
@@ -49,3 +49,12 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     judged = url_filter.judge_urls(table(spark, folder, "pages").select("page_id", "url"),
                                    allow=["example.net/en/", "org/fr/"], block=["net/", "example.com/de/"])
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten consecutive words of a benchmark item, and the items."""
+    found = decontaminate.find_passages(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "passages.n_words", decontaminate.words_hit().alias("n_hit"),
+                        F.size("passages.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+                        (F.size("passages.spans") > 0).alias("contaminated"))
