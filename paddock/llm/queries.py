@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, embedding_links, mixing, ngram_join, quality, url_filter
+from paddock.llm import decontaminate, embedding_links, mixing, ngram_join, quality, token_files, url_filter
 from paddock.llm.tables import stored
+from paddock.session import work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +62,16 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("passages.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
                         (F.size("passages.spans") > 0).alias("contaminated"))
+
+
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' token ids to files in the cluster's shared folder and describe them from there."""
+    path = work_dir(docs.sparkSession, "token-files")
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    token_files.write_token_files(docs, path, tokenizer)
+    return token_files.describe_documents(docs.sparkSession, path)
+
+
+def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document in order of its id; return each one's place, length and checksum in the files."""
+    return encode_documents(table(spark, folder, "documents"))
