@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, embedding_links, mixing, ngram_join, quality, token_files, url_filter
+from paddock.llm import decontaminate, embedding_links, html_text, mixing, ngram_join, quality, token_files, url_filter
 from paddock.llm.tables import stored
 from paddock.session import work_dir
 
@@ -75,3 +75,9 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document in order of its id; return each one's place, length and checksum in the files."""
     return encode_documents(table(spark, folder, "documents"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return (table(spark, folder, "pages").select("page_id", "url", html_text.extract_main_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
