@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, embedding_links, html_text, mixing, ngram_join, quality, token_files, url_filter
+from paddock.llm import decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, quality, token_files, url_filter
 from paddock.llm.tables import stored
 from paddock.session import work_dir
 
@@ -81,3 +81,17 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return (table(spark, folder, "pages").select("page_id", "url", html_text.extract_main_text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def find_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the patterns find, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    tagger = personal_data.train_tagger(labelled_contacts.labelled_texts())
+    found = docs.select("doc_id", personal_data.find_personal_data(docs, tagger).alias("found"))
+    strict = F.filter("found", lambda s: s["strict"])
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
