@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, quality, token_files, url_filter
+from paddock.llm import decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, quality, repeated_text, token_files, url_filter
 from paddock.llm.tables import stored
 from paddock.session import work_dir
 
@@ -95,3 +95,11 @@ def find_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
+    kept = repeated_text.remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
