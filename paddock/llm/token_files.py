@@ -8,8 +8,12 @@ gives access to single tokens, counts and occurrences without decoding the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -17,40 +21,71 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from paddock.llm.wavelet import WaveletMatrix
 
 #: Ids after which a segment ends with the document.
 SEGMENT_IDS = 1_000_000
-#: Words whose ids a task remembers.
-WORDS_KEPT = 400_000
+#: Words whose ids a process remembers; as many older ones are at hand until the next are full.
+WORDS_KEPT = 500_000
 SEGMENT = ("shard int, segment int, levels int, doc_ids array<long>, lengths array<long>, n_ids long, planes binary, ones binary")
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering the ids of words.
+class WordEncoder(dict):
+    """The ids of words, as little-endian 32-bit integers, by a tokenizer that drops white space.
 
     Such a tokenizer never joins what white space parts, so the ids of a text are those of its words in turn.
+    If it also takes letters, signs and small letters apart as most do, which a few words tell, then a word of
+    letters goes straight to its model, and signs at a word's end are looked up on their own.
     """
 
+    PROBES = ("plain", "caf\u00e9", "\u00fcber", "word,", "na\u00efve***", "unbelievably", "\u043c\u0438\u0440", "\u4f60\u597d")
+    SIGNS = ".,;:!?*#$%&|)"
+
     def __init__(self, tokenizer: str):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
-
-    def words(self, text: str) -> list[str]:
-        # Python also splits at these four control characters; the tokenizer doesn't.
-        return text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else [
-            w for w in text.replace("\n", " ").replace("\t", " ").split(" ") if w]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        split = [self.words(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.tokenizer, self.simple = Tokenizer.from_str(tokenizer), True
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        # The characters that stand for single bytes, taken from letters whose encoding holds each byte.
+        self.letters = {}
+        for letter in map(chr, [*range(33, 0x800), *range(0x800, 0xD800, 64), *range(0x10000, 0x110000, 0x1000)]):
+            self.letters.update(zip(letter.encode(), level.pre_tokenize_str(letter)[0][0]))
+        spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+        self.kept_spaces = re.compile("[" + "".join(c for c in spaces if self.whole(f"a{c}") != self.whole("a")) + "\0]")
+        self.simple = all(self.find(w) == self.whole(w) for w in self.PROBES)
+
+    def whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def find(self, word: str) -> bytes:
+        if not self.simple:
+            return self.whole(word)
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        stem = word.rstrip(self.SIGNS)
+        return self[stem] + self[word[len(stem):]] if stem != word and stem[-1:].lower().isalpha() else self.whole(word)
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = self.older.get(word) or self.find(word)
+        return found
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > WORDS_KEPT:  # words that still occur come back from the older ones
+            self.older = dict(self)
+            self.clear()
+        # Python also splits at spaces that the tokenizer keeps.
+        words = [w for w in re.split(r"[ \t\n]", text) if w] if self.kept_spaces.search(text) else text.split()
+        return b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this process, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, segment_ids: int = SEGMENT_IDS) -> None:
@@ -61,7 +96,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     levels = max(end_id, Tokenizer.from_str(tokenizer).get_vocab_size() - 1).bit_length()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(shared.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(shared.value), np.array([end_id], "<u4").tobytes()
         shard, number = TaskContext.get().partitionId(), 0
         doc_ids, parts, held = [], [], 0
 
@@ -72,15 +107,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 "n_ids": matrix.n, "planes": matrix.planes.tobytes(), "ones": matrix.ones.astype("<u4").tobytes()}], schema)
 
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                ids, texts = (batch[c].slice(start, 64).to_pylist() for c in ("doc_id", "text"))
-                for doc_id, encoded in zip(ids, encoder.encode([t or "" for t in texts])):
-                    doc_ids.append(doc_id)
-                    parts.append(encoded + end)
-                    held += len(parts[-1]) // 4
-                    if held >= segment_ids:
-                        yield segment()
-                        doc_ids, parts, held, number = [], [], 0, number + 1
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_ids.append(doc_id.as_py())
+                parts.append(encoder.encode(text.as_py() or "") + end)
+                held += len(parts[-1]) // 4
+                if held >= segment_ids:
+                    yield segment()
+                    doc_ids, parts, held, number = [], [], 0, number + 1
         if parts:
             yield segment()
 
