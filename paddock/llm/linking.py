@@ -54,8 +54,8 @@ def bucket_of_each_run(paths: DataFrame, runs: int, depth: int, limit: int) -> D
 
 
 def comparisons(items: DataFrame, runs: int, block: int) -> DataFrame:
-    """The blocks in which each item is compared: ``item``, ``weight``, ``met``, ``run``, ``node``,
-    ``own`` (its block) and ``low``, ``high`` (the two blocks that are compared).
+    """The buckets in which each item is compared: ``item``, ``weight``, ``met``, ``run``, ``node``, ``own`` (its
+    block in the bucket) and ``blocks`` (how many there are).
 
     A bucket whose items were all together in an earlier run is left out.
     """
@@ -67,10 +67,7 @@ def comparisons(items: DataFrame, runs: int, block: int) -> DataFrame:
     kept = (rows.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"), again.alias("again"))
             .where("not again").drop("again"))
     own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
-    return (rows.join(kept, "node").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("item", "weight", "met", "run", "node", "own", F.least("own", "other").alias("low"),
-                    F.greatest("own", "other").alias("high")))
+    return rows.join(kept, "node").select("item", "weight", "met", "run", "node", own.alias("own"), "blocks")
 
 
 def smallest_linked(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +82,7 @@ def smallest_linked(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.
 
 
 def count_links(rows: DataFrame, near: Near) -> DataFrame:
-    """Compare the items of each block pair: ``item``, ``links`` (weight of the items first met there and
+    """Compare all pairs of blocks in each bucket: ``item``, ``links`` (weight of the items first met there and
     similar) and ``root`` (the smallest item linked to it there).  ``rows`` are those of ``comparisons``
     with the item's ``payload``; items without a similar one have no row."""
 
@@ -118,4 +115,6 @@ def count_links(rows: DataFrame, near: Near) -> DataFrame:
 
     schema = pa.schema({"item": pa.int64(), "links": pa.int64(), "root": pa.int64()})
     nothing = schema.empty_table()
-    return rows.groupBy("node", "low", "high").applyInArrow(compare, "item long, links long, root long")
+    pairs = (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other"))
+    return pairs.groupBy("node", "low", "high").applyInArrow(compare, "item long, links long, root long")

@@ -114,7 +114,8 @@ def link_similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8, reca
             for first, texts in text_slices(batch["text"]):
                 grams, sizes = ngrams(texts, n)
                 parts = [np.unique(x).tobytes() for x in np.split(grams, np.cumsum(sizes)[:-1])]
-                yield pa.RecordBatch.from_arrays([batch["item"].slice(first, len(texts)), pa.array(parts, pa.binary())], ["item", "payload"])
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(first, len(texts)) for c in ("item", "visits")), pa.array(parts, pa.binary())],
+                                                 ["item", "visits", "payload"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     signed = stored(docs.mapInArrow(signatures, "doc_id long, whole long, paths array<long>"), "signatures")
@@ -123,10 +124,13 @@ def link_similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8, reca
              .agg(F.min("doc_id").alias("item"), F.count(F.lit(1)).alias("weight"), F.first("paths").alias("paths")))
     texts = stored(texts, "texts")
     meeting = stored(bucket_of_each_run(texts, runs, depth, limit), "buckets")
-    compared = stored(comparisons(meeting, runs, block), "comparisons")
-    payload = (docs.withColumnRenamed("doc_id", "item").join(compared.select("item").distinct(), "item", "left_semi")
-               .dropDuplicates(["item"]).mapInArrow(sets, "item long, payload binary"))
-    found = stored(count_links(compared.join(payload, "item"), similar_sets(threshold)), "found")
+    visits = comparisons(meeting, runs, block).groupBy("item").agg(
+        F.collect_list(F.struct("weight", "met", "run", "node", "own", "blocks")).alias("visits"))
+    # The items grow with the corpus, so they are never broadcast; each text moves once, and its set to where it is compared.
+    members = (docs.withColumnRenamed("doc_id", "item").join(visits.hint("merge"), "item").dropDuplicates(["item"])
+               .select("item", "text", "visits"))
+    members = members.mapInArrow(sets, f"item long, visits {visits.schema['visits'].dataType.simpleString()}, payload binary")
+    found = stored(count_links(members.select("item", "payload", F.inline("visits")), similar_sets(threshold)), "found")
     classes = connected_components(found.select("item", "root"))
     links = found.groupBy("item").agg(F.sum("links").alias("links"))
     per_text = (texts.select("whole", "item", "weight").join(links, "item", "left").join(classes, "item", "left")
