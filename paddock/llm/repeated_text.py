@@ -179,9 +179,15 @@ def repeated_suffixes(docs: DataFrame, length: int) -> DataFrame:
     narrow = (rows.where("string is null").select("doc_id", "anchor", "place", "context").repartition("anchor")
               .sortWithinPartitions("anchor", "doc_id", "place").mapInArrow(sort_suffixes, "doc_id long, place long"))
     crowded = rows.where("string is not null").select("doc_id", "anchor", "string", "place")
-    firsts = (crowded.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    return narrow.union(crowded.join(firsts, ["anchor", "string"]).where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place"))
+    # A frequent string is first looked for among a share of the documents; only the first of each share go on.
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.struct("doc_id", "place")
+    share = Window.partitionBy("anchor", "string", F.pmod(F.xxhash64("doc_id"), F.lit(shares))).orderBy("doc_id", "place")
+    crowded = stored(crowded.withColumn("again", F.first(place).over(share) != place), "crowded")
+    ahead = crowded.where("not again")
+    firsts = ahead.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return (narrow.union(crowded.where("again").select("doc_id", "place"))
+            .union(ahead.join(firsts, ["anchor", "string"]).where(place != F.col("first")).select("doc_id", "place")))
 
 
 def removed_spans(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
