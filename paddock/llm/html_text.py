@@ -40,7 +40,7 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 BOILERPLATE_COST, CONTENT_COST = -9.0, 1.5
 #: How strongly blocks that follow each other, and such under one parent, keep together.
-NEXT_ON_PAGE, NEXT_IN_PARENT = 0.5, 1.0
+NEXT_ON_PAGE, NEXT_IN_PARENT = 0.1, 1.0
 
 
 @dataclass
@@ -124,7 +124,7 @@ def page_blocks(html: str) -> list[Block]:
 
 def content_cost(block: Block) -> float:
     """Log-odds that the block is content: what is around it, its length, and the part of it in links."""
-    return block.cost + min(len(block.text), 200) / 100 - 0.2 - 3.0 * block.linked / max(len(block.text), 1)
+    return block.cost + min(len(block.text), 200) / 100 + 0.2 - 3.0 * block.linked / max(len(block.text), 1)
 
 
 def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
