@@ -37,7 +37,7 @@ def lap_time_ms(text: Column) -> Column:
     minutes = F.regexp_extract(text, _LAP, 1).try_cast("bigint")
     seconds = F.regexp_extract(text, _LAP, 2).cast("bigint")
     thousandths = F.regexp_extract(text, _LAP, 3).cast("bigint")
-    total = minutes * 60000 + seconds * 1000 + thousandths
+    total = F.try_add(F.try_multiply(minutes, F.lit(60000)), seconds * 1000 + thousandths)
     return F.when(text.rlike(_LAP), total.try_cast("int"))
 
 

@@ -15,6 +15,7 @@ from paddock.jobs.ingest import fresh_layer
 from paddock.operators.changes import delete_from_table, insert_missing, scope_partitions, update_table
 from paddock.operators.current import current_feed, state_after
 from paddock.plans import presentation as P
+from paddock.session import work_dir
 from paddock.sources.feeds import feed
 from paddock.sources.landing import delivery_dates, read_delivery, read_feed
 
@@ -251,3 +252,43 @@ c AS (
   FROM cur_results r LEFT JOIN k ON r.driverId = k.driverId AND r.file_date = k.file_date)
 SELECT * FROM c WHERE reason IS NOT NULL
 """
+
+
+PUBLISHED = [c for c in RR if c != "created_date"]
+
+
+def publish_external_results(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the presentation rows as an external table in ``folder`` for tools that read the files.
+
+    The table is dropped again; the rows are read from the files that stay.
+    """
+    folder = folder or work_dir(spark, "published")
+    layer = fresh_layer(spark, "presentation")
+    layer.publish(current_race_results(spark, source_dir).select(*PUBLISHED), "published_results", folder)
+    layer.drop("published_results")
+    return spark.read.parquet(folder)
+
+
+PUBLISH_EXTERNAL_RESULTS_SQL = "WITH " + CURRENT_SQL + f"""
+SELECT {", ".join(PUBLISHED)} FROM rr
+"""
+
+DECLARED = """race_year int, race_name string, race_date timestamp, circuit_location string, driver_name string,
+driver_number int, driver_nationality string, team string, grid int, fastest_lap int, race_time string, points float,
+position int, created_date timestamp"""
+
+
+def declare_results_table(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Declare empty typed results tables, one managed and one external in ``folder``, and fill them by column name.
+
+    Declaring them again changes nothing.
+    """
+    layer = fresh_layer(spark, "presentation")
+    tables = {"MANAGED": None, "EXTERNAL": folder or work_dir(spark, "declared")}
+    rows = current_race_results(spark, source_dir).withColumn("created_date", F.current_timestamp())
+    for kind, path in tables.items():
+        layer.declare(f"declared_{kind}", DECLARED, path)
+        layer.append(rows, f"declared_{kind}")
+        layer.declare(f"declared_{kind}", DECLARED, path)
+    managed, external = (layer.read(f"declared_{kind}").select(F.lit(kind).alias("table_kind"), "*") for kind in tables)
+    return managed.union(external)

@@ -105,18 +105,32 @@ def scope_partitions(target: DataFrame, partition_by: str, touched: DataFrame) -
     return in_partitions(target, partition_by, [r[0] for r in touched.collect()])
 
 
+def _replace_touched(layer: Layer, table: str, next_state: DataFrame, keys, partition_by: str, touched: DataFrame) -> None:
+    """Write the next state of the touched partitions.  Where a key doesn't fix its partition, a change can move
+    the last row out of one, which is then dropped."""
+    emptied = []
+    if partition_by not in keys:
+        emptied = [r[0] for r in touched.join(next_state.select(partition_by).distinct(), partition_by, "left_anti")
+                   .where(F.col(partition_by).isNotNull()).collect()]
+    layer.replace_partitions_from(next_state, table, partition_by)
+    if emptied:
+        layer.drop_partitions(table, partition_by, emptied)
+
+
 def upsert_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str) -> None:
     """Upsert ``source`` into a stored table partitioned by ``partition_by``.
 
     The first load creates the table.  Later loads read only the partitions the change touches
     and replace just those partitions.
     """
+    assert_unique_keys(source, keys)
     if not layer.exists(table):
         layer.save(source, table, partition_by)
         return
     target = layer.read(table)
-    scoped = scope_partitions(target, partition_by, touched_partitions(target, source, keys, partition_by))
-    layer.replace_partitions_from(upsert(scoped, source.select(*target.columns), keys), table, partition_by)
+    touched = touched_partitions(target, source, keys, partition_by)
+    scoped = scope_partitions(target, partition_by, touched)
+    _replace_touched(layer, table, upsert(scoped, source.select(*target.columns), keys), keys, partition_by, touched)
 
 
 def merge_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str,
@@ -127,10 +141,11 @@ def merge_table(layer: Layer, table: str, source: DataFrame, keys, partition_by:
     """
     if not layer.exists(table):
         raise ValueError(f"table {table} must exist before merging into it")
+    assert_unique_keys(source, keys)
     target = layer.read(table)
-    scoped = scope_partitions(target, partition_by, touched_partitions(target, source, keys, partition_by))
-    nxt, _ = merge(scoped, source, keys, on_match, on_insert)
-    layer.replace_partitions_from(nxt, table, partition_by)
+    touched = touched_partitions(target, source, keys, partition_by)
+    nxt, _ = merge(scope_partitions(target, partition_by, touched), source, keys, on_match, on_insert)
+    _replace_touched(layer, table, nxt, keys, partition_by, touched)
 
 
 def delete_from_table(layer: Layer, table: str, where: Column, partition_by: str) -> None:

@@ -120,7 +120,7 @@ class VersionedTable:
             commit = uuid.uuid4().hex
             (staged.withColumn("_row_id", F.monotonically_increasing_id())
              .withColumn("commit_id", F.lit(commit))
-             .write.mode("overwrite").partitionBy("commit_id").parquet(table.path))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("commit_id").parquet(table.path))
             table._write_schema(plain.schema)
             table._commit("CONVERT", None, None, commit=commit)
         finally:
@@ -242,8 +242,8 @@ class VersionedTable:
         purges.write.parquet(f"{stage}/purges")
         spark = self.spark
         (spark.read.schema(self._row_schema()).parquet(f"{stage}/rows")
-         .write.mode("overwrite").partitionBy("commit_id").parquet(self.path))
-        spark.read.schema(_ENDS_SCHEMA).parquet(f"{stage}/ends").write.mode("overwrite") \
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("commit_id").parquet(self.path))
+        spark.read.schema(_ENDS_SCHEMA).parquet(f"{stage}/ends").write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy("commit_id").parquet(self._sub("ends"))
         spark.read.schema(_LOG_SCHEMA).parquet(f"{stage}/log").write.mode("overwrite").parquet(self._sub("log"))
         spark.read.parquet(f"{stage}/schema").write.mode("overwrite").parquet(self._sub("schema"))

@@ -1,8 +1,8 @@
 """Storage layers and table writes over catalog-managed Parquet tables.
 
 A layer is a catalog database with its own storage location (raw, processed, presentation).
-Partitioned tables are written with one task per partition value, so each partition folder gets
-one file per write.  Replacing only some partitions uses Spark's dynamic partition overwrite with
+Partitioned tables are rebalanced before a write: small partition values get one file each, and
+large ones are split over several tasks.  Replacing only some partitions uses Spark's dynamic partition overwrite with
 ``insertInto``; the setting is scoped to the write.  A table that is read while its next state is
 computed is first staged to the shared working folder, because Spark refuses to overwrite a table
 it is reading.  This assumes one writer per table at a time; each partition is replaced when the
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import contextlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import storage
@@ -94,6 +94,10 @@ class Layer:
     def _set_rows(self, table: str, rows: int) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{ROW_COUNT}' = '{int(rows)}')")
 
+    def _forget_rows(self, table: str) -> None:
+        """Before a write: if it is interrupted, the missing property leads to a new count."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} UNSET TBLPROPERTIES IF EXISTS ('{ROW_COUNT}')")
+
     def row_count(self, table: str) -> int:
         """Rows stored, from the maintained property (counted once if it is missing)."""
         props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
@@ -106,16 +110,25 @@ class Layer:
     # Writes -------------------------------------------------------------------------------
 
     def save(self, df: DataFrame, table: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
-        """Create or wholly replace a managed table."""
-        rows = df.count()
-        writer = df
-        if partition_by:
-            writer = df.repartition(partition_by)
-        w = writer.write.mode(mode).format("parquet")
+        """Create or wholly replace a managed table.
+
+        The rows of a replacement are complete in a staged copy before the old table goes, so a query that fails
+        leaves the old table as it was.
+        """
+        if mode == "overwrite" and self.exists(table):
+            self.replace_from(df, table, partition_by)
+        else:
+            self._create(df, table, partition_by, mode)
+
+    def _create(self, df: DataFrame, table: str, partition_by: str | None, mode: str) -> None:
+        written = Observation()
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        # Rebalancing gives a small partition value one file and splits a large one over several tasks.
+        w = (df.hint("rebalance", F.col(partition_by)) if partition_by else df).write.mode(mode).format("parquet")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.saveAsTable(self.name(table))
-        self._set_rows(table, rows)
+        self._set_rows(table, written.get["rows"])
 
     def create_as(self, df: DataFrame, table: str) -> bool:
         """Materialise a query once; if the table exists nothing changes.  Returns True if created."""
@@ -124,11 +137,28 @@ class Layer:
         self.save(df, table, mode="errorifexists")
         return True
 
+    def declare(self, table: str, columns: str, path: str | None = None) -> None:
+        """Create an empty table with the given columns, external if a folder is named.  An existing one stays as it is."""
+        where = f" LOCATION {_literal(path)}" if path else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{where}")
+
+    def publish(self, df: DataFrame, table: str, path: str) -> None:
+        """Write the rows to a folder, replacing what it holds, and name it as an external table.  Dropping the table
+        leaves the files."""
+        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(self.name(table))
+
+    def register_files(self, table: str, path: str) -> None:
+        """Name existing Parquet files as an external table; columns, also those in folder names, come from the files."""
+        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION {_literal(path)}")
+        if self.spark.sql(f"DESCRIBE TABLE {self.name(table)}").where("col_name = '# Partition Information'").count():
+            self.spark.catalog.recoverPartitions(self.name(table))
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows, matching columns by name; duplicates are kept."""
         before = self.row_count(table)
         target_cols = self.read(table).columns
         added = df.count()
+        self._forget_rows(table)
         df.select(*target_cols).write.insertInto(self.name(table), overwrite=False)
         self._set_rows(table, before + added)
 
@@ -142,8 +172,9 @@ class Layer:
         replaced = in_partitions(self.read(table), partition_by, values).count()
         written = df.count()
         cols = self.read(table).columns
+        self._forget_rows(table)
         with _dynamic_partition_overwrite(self.spark):
-            (df.select(*cols).repartition(partition_by)
+            (df.select(*cols).hint("rebalance", F.col(partition_by))
              .write.insertInto(self.name(table), overwrite=True))
         self._set_rows(table, before - replaced + written)
 
@@ -162,7 +193,7 @@ class Layer:
         stage = work_dir(self.spark, f"stage-{table}")
         try:
             next_state.write.parquet(stage)
-            self.save(self.spark.read.parquet(stage), table, partition_by)
+            self._create(self.spark.read.parquet(stage), table, partition_by, "overwrite")
         finally:
             storage.remove_staging(self.spark, stage)
 
@@ -171,6 +202,7 @@ class Layer:
         listed = sorted({v for v in values if v is not None})
         before = self.row_count(table)
         dropped = in_partitions(self.read(table), column, listed).count() if listed else 0
+        self._forget_rows(table)
         for i in range(0, len(listed), _DROP_BATCH):
             specs = ", ".join(f"PARTITION ({column}={_literal(v)})" for v in listed[i:i + _DROP_BATCH])
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")

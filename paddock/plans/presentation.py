@@ -157,3 +157,10 @@ def race_classification(race_results_df: DataFrame, year, race_name) -> DataFram
             .where((F.col("race_year") == year) & (F.col("race_name") == race_name))
             .select(*RACE_RESULTS_COLUMNS)
             .orderBy(F.col("points").desc()))
+
+
+def season_points_rank(race_results: DataFrame) -> DataFrame:
+    """Per season and driver name: total points and rank on them; equal totals share a rank, NULL is last."""
+    totals = race_results.groupBy("race_year", "driver_name").agg(F.sum(F.col("points").cast("double")).alias("total_points"))
+    order = Window.partitionBy("race_year").orderBy(F.col("total_points").desc_nulls_last())
+    return totals.withColumn("rank", F.rank().over(order))

@@ -14,8 +14,9 @@ def championship_clinch(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season, the first race after which the eventual champion could no longer be caught.
 
     The champion is the driver with most points (then wins) after the season.  After race k the
-    title is safe when the champion's points exceed every rival's points plus the most points any
-    single result earned in each remaining race of the season.  A rival's running total only
+    title is safe when the champion's points exceed every rival's points plus, for each remaining race of
+    the calendar, run or not, the most points that any result of the season earned.  After the last race
+    the order of the standings decides, so a title won on wins has a row too.  A rival's running total only
     grows, so the best rival total after race k is a running maximum over the season's races.
     A season whose top two finish level on points and wins has no clinch row.
     """
@@ -50,10 +51,10 @@ def championship_clinch(results: DataFrame, races: DataFrame) -> DataFrame:
                 .join(awarded, ["race_year", "seq"], "left")
                 .withColumn("champ_points", F.coalesce(F.max("champ_cum").over(upto), F.lit(0.0)))
                 .withColumn("best_rival", F.coalesce(F.max("rival_cum").over(upto), F.lit(0.0)))
-                .withColumn("still_available", F.coalesce(F.sum(F.coalesce("max_award", F.lit(0.0))).over(after),
-                                                          F.lit(0.0)))
                 .withColumn("races_left", F.count(F.lit(1)).over(after))
-                .where(F.col("champ_points") > F.col("best_rival") + F.col("still_available")))
+                .withColumn("still_available", F.col("races_left") * F.max("max_award").over(Window.partitionBy("race_year")))
+                .where(F.col("max_award").isNotNull() & ((F.col("races_left") == 0) |
+                                                         (F.col("champ_points") > F.col("best_rival") + F.col("still_available")))))
     first = timeline.groupBy("race_year").agg(F.min("seq").alias("seq"))
     clinched = timeline.join(first, ["race_year", "seq"]).join(champions, "race_year")
     return clinched.select("race_year", F.col("champion").alias("driver_id"), "race_id",
@@ -62,9 +63,9 @@ def championship_clinch(results: DataFrame, races: DataFrame) -> DataFrame:
                            (F.col("champ_points") - F.col("best_rival")).alias("lead"), "champion_points")
 
 
-def undercut_attempts(laps: DataFrame, pit_stops: DataFrame, window: int = 3) -> DataFrame:
-    """Stops made by a car running directly behind another, which then stopped within ``window``
-    laps; gained when the early stopper ran ahead once both had stopped."""
+def undercut_attempts(laps: DataFrame, pit_stops: DataFrame, window: int | None = None) -> DataFrame:
+    """Stops made by a car running directly behind another, which stopped later, within ``window``
+    laps if that is given; gained when the early stopper ran ahead once both had stopped."""
     stops = pit_stops.where(F.col("lap").isNotNull()).select("race_id", "driver_id", "lap").distinct()
     pos = laps.select("race_id", "driver_id", "lap", "position").where(F.col("position").isNotNull())
     before = pos.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"), F.col("position").alias("pos_before"))
@@ -74,7 +75,9 @@ def undercut_attempts(laps: DataFrame, pit_stops: DataFrame, window: int = 3) ->
     pairs = early.join(ahead, ["race_id", "lap", "pos_before"]).where(F.col("driver_id") != F.col("rival_id"))
     rival_stops = stops.select("race_id", F.col("driver_id").alias("rival_id"), F.col("lap").alias("rival_lap"))
     matched = (pairs.join(rival_stops, ["race_id", "rival_id"])
-               .where((F.col("rival_lap") > F.col("lap")) & (F.col("rival_lap") <= F.col("lap") + window)))
+               .where(F.col("rival_lap") > F.col("lap")))
+    if window is not None:
+        matched = matched.where(F.col("rival_lap") <= F.col("lap") + window)
     first_reply = Window.partitionBy("race_id", "driver_id", "lap", "rival_id").orderBy("rival_lap")
     matched = matched.withColumn("_k", F.row_number().over(first_reply)).where("_k = 1").drop("_k")
     me_after = pos.select("race_id", "driver_id", (F.col("lap") - 1).alias("rival_lap"), F.col("position").alias("pos_after"))
@@ -97,7 +100,7 @@ def team_pace_gap(laps: DataFrame, results: DataFrame, races: DataFrame) -> Data
     team_best = (timed.join(team_of, ["race_id", "driver_id"])
                  .groupBy("race_id", "constructor_id").agg(F.min("milliseconds").alias("best")))
     gaps = (team_best.join(fastest, "race_id").join(races.select("race_id", "race_year"), "race_id")
-            .withColumn("gap", F.col("best") / F.col("fastest") - 1))
+            .withColumn("gap", F.try_divide("best", "fastest") - 1))
     return (gaps.groupBy("race_year", "constructor_id")
             .agg(F.count(F.lit(1)).alias("races"), F.median("gap").alias("median_gap")))
 
