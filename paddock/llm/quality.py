@@ -24,7 +24,7 @@ SCALE = 30.0
 #: Labelled rows used for training, about; more are thinned by a hash of their id.
 TRAINING_ROWS = 20_000
 #: Labelled rows that one task learns from.
-SHARD_ROWS = 5_000
+SHARD_ROWS = 2_500
 
 
 def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +38,7 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         again = np.minimum(at + step, len(hashes) - 1)
         pairs[(at + step < ends) & (hashes[at] == hashes[again])] = np.uint64(step)
     owner = np.concatenate([np.repeat(np.arange(len(texts)), counts), np.repeat(np.arange(len(texts)), pair_counts)])
-    buckets = (np.concatenate([hashes, pairs]) % np.uint64(BUCKETS - 1)).astype(np.int64)
+    buckets = (np.concatenate([hashes, pairs]) % np.uint64(BUCKETS - 1)).astype(np.int32)
     return buckets[np.argsort(owner, kind="stable")], counts + pair_counts
 
 

@@ -28,7 +28,7 @@ from paddock.llm.wavelet import WaveletMatrix
 #: Ids after which a segment ends with the document.
 SEGMENT_IDS = 1_000_000
 #: Words whose ids a process remembers; as many older ones are at hand until the next are full.
-WORDS_KEPT = 250_000
+WORDS_KEPT = 200_000
 SEGMENT = ("shard int, segment int, levels int, doc_ids array<long>, lengths array<long>, n_ids long, planes binary, ones binary")
 
 
