@@ -20,11 +20,12 @@ from paddock.llm.tables import stored
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Benchmark words in one automaton, about; larger benchmarks are matched in several passes.
 AUTOMATON_WORDS = 200_000
-PASSAGES = "struct<n_words:bigint,spans:array<struct<first:int,last:int,start:int,end:int>>,items:array<string>>"
+PASSAGES = "struct<n_words:bigint,spans:array<struct<first:int,last:int,start:int,end:int>>,items:array<string>,rest:string>"
 ARROW_PASSAGES = pa.struct([
     ("n_words", pa.int64()),
     ("spans", pa.list_(pa.struct([(name, pa.int32()) for name in ("first", "last", "start", "end")]))),
-    ("items", pa.list_(pa.string()))])
+    ("items", pa.list_(pa.string())),
+    ("rest", pa.string())])
 
 
 class SuffixAutomaton:
@@ -132,8 +133,8 @@ class SuffixAutomaton:
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
     """``docs`` with a column ``passages``: ``n_words`` of the text, the ``spans`` of benchmark passages in it (first
-    and last word, end exclusive, and their code points ``start`` and ``end``) and ``items``, the ids of the items
-    that they come from, as sorted strings.
+    and last word, end exclusive, and their code points ``start`` and ``end``), ``items``, the ids of the items
+    that they come from, as sorted strings, and ``rest``, the text without its passages, or NULL if it has none.
 
     Words are letters, digits and non-ASCII characters, with A-Z in lower case.  A passage is ``window`` consecutive
     words of an item's text; an item of fewer words is one passage.  NULL and empty texts have no words; items with a
@@ -166,6 +167,11 @@ def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def without(text: str, spans: list[dict]) -> str:
+    starts, ends = [s["start"] for s in spans], [s["end"] for s in spans]
+    return "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+
+
 def passages_of(docs: DataFrame, automaton: SuffixAutomaton) -> Column:
     """What the automaton finds in the texts, together with the passages found so far."""
     shared = docs.sparkSession.sparkContext.broadcast(automaton.finish())
@@ -175,18 +181,20 @@ def passages_of(docs: DataFrame, automaton: SuffixAutomaton) -> Column:
         automaton = shared.value
         for texts, before in batches:
             out = []
-            for text, old in zip(pc.ascii_lower(texts), before):
-                text, old = text.as_py() or "", old.as_py() or {"spans": [], "items": []}
-                words = WORDS.findall(text)
+            for text, lower, old in zip(texts, pc.ascii_lower(texts), before):
+                lower, old = lower.as_py() or "", old.as_py() or {"spans": [], "items": [], "rest": None}
+                words = WORDS.findall(lower)
                 spans, items = automaton.matches(words)
                 if spans:
-                    places = [m.span() for m in WORDS.finditer(text)]
-                    old = {"spans": [{"first": a, "last": b, "start": places[a][0], "end": places[b - 1][1]}
-                                     for a, b in united([*spans, *((s["first"], s["last"]) for s in old["spans"])])],
-                           "items": sorted(items.union(old["items"]))}
-                out.append({"n_words": len(words), **{k: old[k] for k in ("spans", "items")}})
+                    places = [m.span() for m in WORDS.finditer(lower)]
+                    known = [(s["first"], s["last"]) for s in old["spans"]]
+                    cut = [{"first": a, "last": b, "start": places[a][0], "end": places[b - 1][1]} for a, b in united(spans + known)]
+                    old = {"spans": cut, "items": sorted(items.union(old["items"])), "rest": without(text.as_py(), cut)}
+                out.append({**old, "n_words": len(words)})
             yield pa.array(out, ARROW_PASSAGES)
 
+    # Spark repeats a deterministic function for each filter on its result.
+    find = find.asNondeterministic()
     return find("text", "passages")
 
 
@@ -197,18 +205,6 @@ def words_hit(passages: str = "passages") -> Column:
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_coverage: float = 0.5) -> DataFrame:
     """``docs`` with the benchmark passages cut out of ``text``, and without the documents of whose words passages
     make up more than ``most_coverage``.  Other columns stay as they are; other documents aren't changed."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts, spans):
-            text, kept, at = text.as_py(), [], 0
-            for span in found.as_py():
-                kept.append(text[at:span["start"]])
-                at = span["end"]
-            out.append("".join([*kept, text[at:]]) if kept else text)
-        return pa.array(out, pa.string())
-
     found = find_passages(docs.select(F.struct(*docs.columns).alias("row"), "text"), benchmark, window)
     clean = found.where(words_hit() <= most_coverage * F.col("passages.n_words"))
-    return clean.select(F.col("row").withField("text", cut("text", "passages.spans")).alias("row")).select("row.*")
+    return clean.select(F.col("row").withField("text", F.coalesce("passages.rest", "text")).alias("row")).select("row.*")

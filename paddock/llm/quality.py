@@ -49,7 +49,7 @@ def learn(examples: list[tuple[np.ndarray, int]], epochs: int = 4, alpha: float
     rows = []
     for buckets, label in examples:
         index, times = np.unique(buckets, return_counts=True)
-        rows.append((np.append(index, BUCKETS - 1), np.append(times * (SCALE / max(len(buckets), 1)), 1.0), label))
+        rows.append((np.append(index, np.int32(BUCKETS - 1)), np.append(times * (SCALE / max(len(buckets), 1)), 1.0).astype(np.float32), label))
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for k in order.permutation(len(rows)):
@@ -76,16 +76,17 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", training_r
     kept = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, training_rows / max(total, 1)) * (1 << 20)))
     shards = max(1, round(min(total, training_rows) / SHARD_ROWS))
 
-    def fit(key: tuple, table: pa.Table) -> pa.Table:
-        examples = []
-        table = table.sort_by("doc_id")
-        texts, marks = pa.concat_arrays(table["text"].chunks), table["label"].to_pylist()
-        for first, part in text_slices(texts):
-            buckets, counts = ngram_buckets(part)
-            examples += zip(np.split(buckets, np.cumsum(counts)[:-1]), marks[first:first + len(part)])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = []  # a shard's texts pass by; only their n-grams stay
+        for batch in batches:
+            ids, marks = batch["doc_id"].to_pylist(), batch["label"].to_pylist()
+            for first, part in text_slices(batch["text"]):
+                buckets, counts = ngram_buckets(part)
+                examples += zip(ids[first:], np.split(buckets, np.cumsum(counts)[:-1]), marks[first:first + len(part)])
+        examples.sort(key=lambda e: (e[0], e[2], e[1].tobytes()))
         out = io.BytesIO()
-        np.save(out, learn(examples))
-        return pa.table({"weights": pa.array([out.getvalue()], pa.binary()), "n": pa.array([len(examples)], pa.int64())})
+        np.save(out, learn([e[1:] for e in examples]))
+        yield pa.RecordBatch.from_pydict({"weights": pa.array([out.getvalue()], pa.binary()), "n": pa.array([len(examples)], pa.int64())})
 
     # The kept labels are bounded by a parameter, so each task can hold them and no text is shuffled to find them.
     found = (docs.select("doc_id", "text").join(F.broadcast(kept), "doc_id")

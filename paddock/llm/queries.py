@@ -93,8 +93,10 @@ def find_contacts(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
