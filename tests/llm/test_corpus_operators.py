@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import (decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, quality,
+from paddock.llm import (decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, quality, queries,
                          repeated_text, suffixes, token_files, url_filter, wavelet)
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -115,6 +115,15 @@ def test_personal_data(spark):
     assert len(personal_data.pattern_spans("a" * 200_000 + "@" + "1" * 200_000)) == 0  # linear in long words
 
 
+def test_contacts_are_counted_by_kind(spark, tmp_path):
+    text = "ann@example.com, bob@example.org and 10.0.0.1"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = queries.find_contacts(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert (first.n_email, first.n_ip, first.n_card, first.n_phone) == (2, 1, 0, 0)
+    assert first.base_sha256 == hashlib.sha256(b"email:0:15,email:17:32,ip:37:45").hexdigest()
+    assert (second.n_email, second.spans, second.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     path = f"file://{tmp_path}/tokens"
