@@ -361,3 +361,41 @@ SELECT raceId AS race_id, driverId AS driver_id, count(*) AS green_laps, stddev_
        quantile_cont(milliseconds, 0.75) - quantile_cont(milliseconds, 0.25) AS iqr_ms
 FROM green GROUP BY raceId, driverId
 """
+
+
+def lap_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.lap_record_history(_laps(spark, source_dir), _calendar(spark, source_dir))
+
+
+LAP_RECORD_HISTORY_SQL = "WITH " + CURRENT_SQL + """,
+best AS (SELECT raceId, min(milliseconds) AS record_ms FROM cur_lap_times
+         WHERE milliseconds IS NOT NULL GROUP BY raceId),
+held AS (SELECT b.raceId, r.circuitId, r.date, b.record_ms,
+                min(b.record_ms) OVER (PARTITION BY r.circuitId ORDER BY r.date NULLS LAST, b.raceId
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_ms
+         FROM best b JOIN snap_races r USING (raceId) WHERE r.circuitId IS NOT NULL)
+SELECT h.raceId AS race_id, h.circuitId AS circuit_id, h.date AS race_date, l.driverId AS driver_id, l.lap,
+       h.record_ms, h.previous_ms
+FROM held h JOIN cur_lap_times l ON l.raceId = h.raceId AND l.milliseconds = h.record_ms
+WHERE h.previous_ms IS NULL OR h.record_ms < h.previous_ms
+QUALIFY row_number() OVER (PARTITION BY h.raceId ORDER BY l.driverId, l.lap) = 1
+"""
+
+
+def lap_result_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.lap_result_reconciliation(current_feed(spark, source_dir, "results"), _laps(spark, source_dir))
+
+
+LAP_RESULT_RECONCILIATION_SQL = "WITH " + CURRENT_SQL + """,
+driven AS (SELECT raceId, driverId, count(*) AS lap_rows,
+                  CASE WHEN bool_and(milliseconds IS NOT NULL) THEN CAST(sum(milliseconds) AS BIGINT) END AS lap_ms
+           FROM cur_lap_times GROUP BY raceId, driverId)
+SELECT r.raceId AS race_id, r.driverId AS driver_id, r.resultId AS result_id, r.laps AS result_laps,
+       coalesce(d.lap_rows, 0) AS lap_rows, CAST(r.milliseconds AS BIGINT) AS result_ms, d.lap_ms
+FROM cur_results r LEFT JOIN driven d USING (raceId, driverId)
+WHERE r.raceId IN (SELECT raceId FROM driven)
+  AND (r.laps IS DISTINCT FROM coalesce(d.lap_rows, 0) OR r.milliseconds <> d.lap_ms)
+UNION ALL
+SELECT d.raceId, d.driverId, NULL, NULL, d.lap_rows, NULL, d.lap_ms
+FROM driven d ANTI JOIN cur_results r USING (raceId, driverId)
+"""
