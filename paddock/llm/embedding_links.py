@@ -68,14 +68,16 @@ def similar_vectors(threshold: float, n_lines: int, miss: float) -> Callable[[pa
 
 
 def cell_paths(dimensions: int, runs: int, depth: int):
-    """A column of the nodes of every run: the group itself, then the cells on one more line at each level."""
+    """A column of the nodes of every run: the group itself, then the cells on one more line at each level.
+
+    No two runs share a node, so that a node holds each vector once."""
 
     @F.arrow_udf("array<long>")
     def paths(group: pa.Array, vectors: pa.Array) -> pa.Array:
         group = group.to_numpy(zero_copy_only=False)
         values = np.array([np.frombuffer(v.as_py(), np.float64) for v in vectors]).reshape(len(group), -1)
         out = np.empty((len(group), runs, depth), np.int64)
-        out[:, :, 0] = (group | 1)[:, None]
+        out[:, :, 0] = (group[:, None] + np.arange(runs, dtype=np.int64) * 6364136223846793005) | 1
         if depth > 1:
             spots = values @ lines(values.shape[1], runs * (depth - 1), 5)
             shifts = np.random.default_rng(6).uniform(0, CELL, spots.shape[1])

@@ -70,6 +70,18 @@ def test_vectors_with_odd_rows(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (2, 1) if k < 4 else (0, k) for k in range(1, 11)}
 
 
+def test_small_labels_beside_a_split_one(spark):
+    rng = np.random.default_rng(8)
+    labels = np.repeat(np.arange(6), [150, 28, 25, 9, 4, 2])
+    vectors = rng.standard_normal((len(labels), 16))[np.arange(len(labels)) // 3] + 0.2 * rng.standard_normal((len(labels), 16))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    table = spark.createDataFrame([(k, v.tolist(), int(c)) for k, (v, c) in enumerate(zip(vectors, labels))],
+                                  "vec_id long, embedding array<double>, label int")
+    got = embedding_links.link_similar_vectors(table, limit=30).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+
+
 def test_mix_reaches_targets(spark, docs):
     sizes = spark.createDataFrame([(k, "abc"[k % 3], 10) for k in range(3000)], "doc_id long, source string, size long")
     plan = mixing.mixing_plan(sizes)
