@@ -1,8 +1,8 @@
 """Similarity join of texts on the Jaccard similarity of their word n-grams.
 
-Sets of n-grams are split recursively on sampled tokens: a node picks one of the set's min-hash tokens by
-a hash of its path, so sets that share much go the same way.  Small nodes are compared exactly, and the
-whole is repeated until a pair at the threshold has met with the wanted probability.
+Sets of n-grams are split recursively on sampled tokens: each level of each run has a min-hash token of its
+own, so sets that share much go the same way.  Small nodes are compared exactly, and the whole is repeated
+until a pair at the threshold has met with the wanted probability.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from paddock.llm.hashing import byte_kinds, lower_case_bytes, mix, runs_of, text
 from paddock.llm.linking import bucket_of_each_run, comparisons, count_links, runs_needed
 from paddock.llm.tables import stored
 
-#: Min-hash tokens to choose from at each level of a path.
-TOKENS_PER_LEVEL = 8
-
 
 def ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's word n-grams, and how many it has.  Words are lower case, without punctuation."""
@@ -29,8 +26,10 @@ def ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chosen_paths(grams: np.ndarray, firsts: np.ndarray, runs: int, depth: int) -> np.ndarray:
-    """The nodes of every run, level by level, for each set of ``grams``; the sets begin at ``firsts``."""
-    tokens = np.empty((len(firsts), depth * TOKENS_PER_LEVEL), np.uint64)
+    """The nodes of every run, level by level, for each set of ``grams``; the sets begin at ``firsts``.
+
+    Runs share no token, so that a pair parted in one is no likelier to be parted in another."""
+    tokens = np.empty((len(firsts), depth * runs), np.uint64)
     with np.errstate(over="ignore"):
         for k, (flip, factor) in enumerate(np.random.default_rng(11).integers(1, 1 << 63, (tokens.shape[1], 2), np.uint64)):
             tokens[:, k] = np.minimum.reduceat((grams ^ flip) * (factor | np.uint64(1)), firsts)
@@ -38,8 +37,7 @@ def chosen_paths(grams: np.ndarray, firsts: np.ndarray, runs: int, depth: int) -
         for run in range(runs):
             node = np.full(len(firsts), mix(np.array([run + 1], np.uint64))[0], np.uint64)
             for level in range(depth):
-                pick = (np.full(len(firsts), run) if level == 0 else (node >> np.uint64(33)).astype(np.int64)) % TOKENS_PER_LEVEL
-                node = mix(node * np.uint64(0x9E3779B97F4A7C15) + tokens[np.arange(len(firsts)), level * TOKENS_PER_LEVEL + pick])
+                node = mix(node * np.uint64(0x9E3779B97F4A7C15) + tokens[:, level * runs + run])
                 out[:, run, level] = node | np.uint64(1)
     return out.reshape(len(firsts), -1).view(np.int64)
 
@@ -89,7 +87,6 @@ def link_similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8, reca
     repeats whole; a row with a NULL ``doc_id`` is left out.
     """
     runs = runs_needed(recall, threshold, depth)
-    assert runs <= TOKENS_PER_LEVEL, "each run starts from a min-hash token of its own"
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

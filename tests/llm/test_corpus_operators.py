@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import (decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, quality, queries,
-                         repeated_text, suffixes, token_files, url_filter, wavelet)
+from paddock.llm import (decontaminate, embedding_links, html_text, labelled_contacts, linking, mixing, ngram_join, personal_data, quality,
+                         queries, repeated_text, suffixes, token_files, url_filter, wavelet)
 
 DOCS = "doc_id long, text string, source string, score string"
 WORDS = [f"w{k}" for k in range(400)]
@@ -62,6 +62,14 @@ def test_crowded_buckets_are_compared_in_blocks(spark):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 39)}
 
 
+def test_similar_sets_meet_at_the_last_level():
+    shared, own = (np.random.default_rng(9).integers(0, 1 << 64, (20_000, n), np.uint64) for n in (8, 2))
+    grams = np.stack([np.column_stack([shared, own[:, k]]) for k in (0, 1)], axis=1)  # pairs at a similarity of 0.8
+    runs = linking.runs_needed(0.995, 0.8, 3)
+    last = ngram_join.chosen_paths(grams.ravel(), np.arange(40_000) * 9, runs, 3).reshape(20_000, 2, runs, 3)[..., -1]
+    assert (last[:, 0] == last[:, 1]).any(axis=1).mean() >= 0.995
+
+
 def test_vectors_with_odd_rows(spark):
     v = [1.0, 0.0, 0.2]
     rows = [(1, v, 1), (2, v, 1), (3, [1.0, 0.1, 0.2], 1), (4, v, 2), (5, v, None), (6, None, 1), (7, [0.0, 0.0, 0.0], 1), (8, [1.0, None, 0.0], 1),
