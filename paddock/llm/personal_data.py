@@ -60,7 +60,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def shape(word: str) -> str:
     """The word with letters and long numbers made alike."""
     for pattern, short in SHAPES:
-        word = pattern.sub(short, word[:40])
+        word = pattern.sub(short, word)
     return re.sub(r"\d", "0", word)
 
 

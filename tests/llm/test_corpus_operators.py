@@ -135,6 +135,13 @@ def test_personal_data(spark):
     assert len(personal_data.pattern_spans("a" * 200_000 + "@" + "1" * 200_000)) == 0  # linear in long words
 
 
+def test_long_addresses_are_tagged():
+    tagger = personal_data.train_tagger(labelled_contacts.labelled_texts())
+    address = "annamariaelisabeth.vonderhohenbergstrasse@müller.example"
+    text = f"Please write to {address} again"
+    assert personal_data.tagged_spans([text], tagger) == [[(16, 0, 16 + len(address))]]
+
+
 def test_contacts_are_counted_by_kind(spark, tmp_path):
     text = "ann@example.com, bob@example.org and 10.0.0.1"
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
