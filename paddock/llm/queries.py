@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, quality, repeated_text, token_files, url_filter
+from paddock.llm import decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, phrases, quality, repeated_text, token_alignment, token_files, url_filter, vector_search
 from paddock.llm.tables import stored
 from paddock.session import work_dir
 
@@ -40,6 +44,12 @@ def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_links.link_similar_vectors(table(spark, folder, "embeddings"))
 
 
+def find_best_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five other embeddings with the highest integer inner product, for every fiftieth embedding."""
+    embeddings = table(spark, folder, "embeddings")
+    return vector_search.search_vectors(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix by source takes of every document, at weights of 5, 2 and 1 in turn."""
     sizes = stored(table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
@@ -105,3 +115,38 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers group in every document, and how usual its links between them are."""
+    files = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    aligned = stored(token_alignment.align_tokens(
+        table(spark, folder, "documents"), (files / "byte_bpe_50k.json").read_text(encoding="utf-8"), (files / "piece_bpe_32k.model").read_bytes()), "aligned")
+    # Linked tokens end alike, so the two vocabularies bound this table: under a million pairs at 50,000 and 32,000 ids.
+    pairs = token_alignment.count_links(aligned).toArrow()
+    a, b, links = (pairs[c].to_numpy() for c in ("a_id", "b_id", "links"))
+    order = np.argsort(a << 32 | b)
+    best = np.zeros(b.max(initial=0) + 1, np.int64)
+    np.maximum.at(best, b, links)
+    shared = spark.sparkContext.broadcast(((a << 32 | b)[order], links[order], best))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, links, best = shared.value
+        for batch in token_alignment.small_batches(batches):
+            a, b, ends = token_alignment.linked_ids(batch)
+            count = links[np.searchsorted(keys, a << 32 | b)]
+            sums = [np.append(0, np.cumsum(x))[ends] for x in (count == best[b], count)]
+            text, stops = token_alignment.spell_groups(batch)
+            starts = np.append(0, stops)
+            digests = [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(starts, stops)]
+            n_a, n_b, n_groups = (np.diff(token_alignment.flat(batch[c])[1], prepend=0) for c in ("a_ids", "b_ids", "a_sizes"))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *map(pa.array, (n_a, n_b, n_groups, n_groups, *(np.diff(s, prepend=0) for s in sums))), pa.array(digests, pa.string())],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    return aligned.mapInArrow(describe, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, of those that occur 100 times."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
