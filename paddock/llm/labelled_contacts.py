@@ -7,12 +7,12 @@ import random
 #: ``#`` is any digit; the rest stands as it is.  Under "": numbers that are nobody's personal data.
 FORMATS = {
     "phone": ["+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####", "0## #### ####", "###.###.####",
-              "+##-###-#######", "(0##) ########"],
+              "+##-###-#######", "(0##) ########", "6## ### ###", "9## ## ## ##"],
     "card": ["#### #### #### ####", "################", "####-####-####-####", "#### ###### #####", "####.####.####.####"],
     "ip": ["##.###.##.###", "###.#.#.##", "10.#.##.#", "192.168.#.##"],
     "email": ["ann.lee@example.com", "j##@mail.example.org", "jörg@müller.example", "x_y@host#.example.net", "no-reply@shop.example"],
     "": ["####-##-##", "##:##", "#,###.##", "####", "#.#.#", "##%", "$##.##", "######", "##/##/####", "#####-##", "########", "(####)",
-         "##th", "### ###", "#", "##", "§##", "v#.##", "#:##:##", "####-####", "#.#", "@home", "B#"],
+         "##th", "### ###", "#", "##", "§##", "v#.##", "#:##:##", "####-####", "#.#", "@home", "B#", "###,###,###", "## ###"],
 }
 CUES = {
     "phone": ["call", "phone", "tel", "mobile", "at", "on", "or"], "card": ["card", "paid", "number", "visa", "with"],

@@ -49,7 +49,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             free = domain.end()
         at = text.find("@", max(at + 1, free))
     if DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 12 and 12 <= len(digits := "".join(DIGIT.findall(m[0]))) <= 19 and passes_luhn(digits):
                 found.append((m.start(), 2, m.end()))
@@ -188,7 +188,7 @@ def plausible(kind: int, value: str) -> bool:
         return len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 and int(p) <= 255 for p in parts)
     if KINDS[kind] == "card":
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
-    return 10 <= len(digits) <= 15
+    return 9 <= len(digits) <= 15
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
