@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -117,34 +116,38 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def describe_groups(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Numbers of tokens and groups, a checksum of the groups and the different links of aligned documents."""
+    text, stops = token_alignment.spell_groups(batch)
+    digests = [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(np.append(0, stops), stops)]
+    counts = (pa.array(np.diff(token_alignment.list_ends(batch[c]), prepend=0)) for c in ("a_ids", "b_ids", "a_sizes"))
+    return pa.RecordBatch.from_arrays([batch["doc_id"], *counts, pa.array(digests, pa.string()), *token_alignment.distinct_links(batch)],
+                                      ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links", "times"])
+
+
 def align_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers group in every document, and how usual its links between them are."""
     files = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    aligned = stored(token_alignment.align_tokens(
-        table(spark, folder, "documents"), (files / "byte_bpe_50k.json").read_text(encoding="utf-8"), (files / "piece_bpe_32k.model").read_bytes()), "aligned")
-    # Linked tokens end alike, so the two vocabularies bound this table: under a million pairs at 50,000 and 32,000 ids.
-    pairs = token_alignment.count_links(aligned).toArrow()
-    a, b, links = (pairs[c].to_numpy() for c in ("a_id", "b_id", "links"))
-    order = np.argsort(a << 32 | b)
-    best = np.zeros(b.max(initial=0) + 1, np.int64)
-    np.maximum.at(best, b, links)
-    shared = spark.sparkContext.broadcast(((a << 32 | b)[order], links[order], best))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, links, best = shared.value
-        for batch in token_alignment.small_batches(batches):
-            a, b, ends = token_alignment.linked_ids(batch)
-            count = links[np.searchsorted(keys, a << 32 | b)]
-            sums = [np.append(0, np.cumsum(x))[ends] for x in (count == best[b], count)]
-            text, stops = token_alignment.spell_groups(batch)
-            starts = np.append(0, stops)
-            digests = [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(starts, stops)]
-            n_a, n_b, n_groups = (np.diff(token_alignment.flat(batch[c])[1], prepend=0) for c in ("a_ids", "b_ids", "a_sizes"))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, (n_a, n_b, n_groups, n_groups, *(np.diff(s, prepend=0) for s in sums))), pa.array(digests, pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return aligned.mapInArrow(describe, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    found = stored(token_alignment.align_tokens(
+        table(spark, folder, "documents"), (files / "byte_bpe_50k.json").read_text(encoding="utf-8"), (files / "piece_bpe_32k.model").read_bytes(),
+        describe_groups, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>, times array<int>"), "aligned")
+    # Linked tokens end alike, so the two vocabularies bound this table: under a million links at 50,000 and 32,000 ids.
+    counts = token_alignment.count_links(found).orderBy("link").toArrow()
+    links, total = counts["link"].to_numpy(), counts["total"].to_numpy()
+    best = np.zeros((links & 0xFFFFFFFF).max(initial=0) + 1, np.int64)
+    np.maximum.at(best, links & 0xFFFFFFFF, total)
+    shared = spark.sparkContext.broadcast((links, total, total == best[links & 0xFFFFFFFF]))
+
+    @F.arrow_udf("struct<n_best: long, count_sum: long>")
+    def usual(of_document: pa.Array, times: pa.Array) -> pa.Array:
+        links, total, is_best = shared.value
+        place = np.searchsorted(links, token_alignment.flat(of_document)[0])
+        times, ends = token_alignment.flat(times)
+        sums = [np.diff(np.append(0, np.cumsum(x[place] * times))[ends], prepend=0) for x in (is_best, total)]
+        return pa.StructArray.from_arrays([pa.array(s) for s in sums], ["n_best", "count_sum"])
+
+    return (found.withColumn("usual", usual("links", "times"))
+            .select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "usual.n_best", "usual.count_sum", "groups_sha256"))
 
 
 def find_phrases(spark: SparkSession, folder: str) -> DataFrame:

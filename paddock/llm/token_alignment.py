@@ -8,7 +8,7 @@ bound how many different pairs can ever be linked, however large the corpus is.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,14 +18,15 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.byte_letters import byte_letters
 from paddock.llm.hashing import text_slices
 
 #: How byte-level tokenizers part a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that one lane of the merge handles; longer documents take several.
-LANE_BYTES = 2048
+LANE_BYTES = 512
 #: Bytes of text aligned at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -39,9 +40,7 @@ class ByteTokens:
         ids = [model["vocab"][m] for m in merged]
         if ids != sorted(ids):
             raise ValueError("the ids of merged tokens must rise in the order of the merges")
-        # Every byte is written as a letter: itself if it can be seen, else one from U+0100 on, in turn.
-        seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        letters = dict(zip(map(chr, [*seen, *range(0x100, 0x200)]), [*seen, *(x for x in range(256) if x not in seen)]))
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if set(token) <= letters.keys()}
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
@@ -99,7 +98,7 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """One list per document from the values of all."""
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def align_slice(texts: list[str | None], a: ByteTokens, b: PieceTokens) -> list[pa.ListArray]:
@@ -116,21 +115,25 @@ def align_slice(texts: list[str | None], a: ByteTokens, b: PieceTokens) -> list[
         ends.append(np.cumsum(tokenizer.lengths[ids[side]]))
     stops = np.cumsum([0, *(s[2] for s in spelled)])
     within = common_ends(*ends, np.union1d(stops, np.arange(0, stops[-1], LANE_BYTES)))
-    out = [lists(i, n) for i, n in zip(ids, counts)]
+    out = [lists(i.astype(np.int32), n) for i, n in zip(ids, counts)]
     for cut, n in zip(within, counts):
         cuts = np.flatnonzero(cut)  # every document ends with one
         firsts = np.searchsorted(cuts, np.cumsum(n) - n)
-        out.append(lists(np.diff(cuts, prepend=-1), np.diff(np.append(firsts, len(cuts)))))
+        out.append(lists(np.diff(cuts, prepend=-1).astype(np.int32), np.diff(np.append(firsts, len(cuts)))))
     return out
 
 
-def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes,
+                 then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, schema: str = ALIGNED) -> DataFrame:
     """Encode ``text`` with a leading space by two tokenizers and cut both into groups that spell the same.
 
     ``byte_level`` is the JSON text of a byte-level tokenizer (A), ``pieces`` the model of a tokenizer of pieces (B).
     Returns per row ``doc_id``, the ids ``a_ids`` and ``b_ids``, and how many of them each group holds, ``a_sizes``
     and ``b_sizes``.  Special tokens in a text are plain text.  A text that is NULL or empty, or that a tokenizer
     doesn't give back byte for byte, has empty lists.  Repeated rows are all returned; other columns are not used.
+
+    All tokens take far more room than the texts.  To keep less, let ``then`` turn each small batch of these rows into
+    rows of ``schema`` before they leave their task.
     """
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
     names = [field.split(" ")[0] for field in ALIGNED.split(", ")]
@@ -139,47 +142,46 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
         a, b = tokenizers_of(*shared.value)
         for batch in batches:
             for first, texts in text_slices(batch["text"], SLICE_BYTES):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(texts)), *align_slice(texts.to_pylist(), a, b)], names)
+                rows = pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)), *align_slice(texts.to_pylist(), a, b)], names)
+                yield then(rows) if then else rows
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, ALIGNED)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, schema)
 
 
-def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of lists, and where each list ends."""
+def list_ends(column: pa.ListArray) -> np.ndarray:
+    """Where each list of a column ends in the row of all values."""
     offsets = column.offsets.to_numpy().astype(np.int64)
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), offsets[1:] - offsets[0]
+    return offsets[1:] - offsets[0]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Aligned documents in batches of about so many tokens; a longer document is one of its own."""
-    for batch in batches:
-        ends, first = flat(batch["a_ids"])[1] + flat(batch["b_ids"])[1], 0
-        while first < len(batch):
-            done = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, done + tokens, "right")))
-            yield batch.slice(first, last - first)
-            first = last
+def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and where each list ends."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), list_ends(column)
 
 
-def linked_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The A and B id of every link of a batch of aligned documents, and where each document's links end."""
+def distinct_links(batch: pa.RecordBatch) -> tuple[pa.ListArray, pa.ListArray]:
+    """The different links of each aligned document, as A id times 2**32 plus B id, and how often it has each."""
     a_sizes, ends = flat(batch["a_sizes"])
-    b_sizes, _ = flat(batch["b_sizes"])
-    return flat(batch["a_ids"])[0][np.cumsum(a_sizes) - 1], flat(batch["b_ids"])[0][np.cumsum(b_sizes) - 1], ends
+    links = flat(batch["a_ids"])[0][np.cumsum(a_sizes) - 1] << 32 | flat(batch["b_ids"])[0][np.cumsum(flat(batch["b_sizes"])[0]) - 1]
+    document = np.repeat(np.arange(len(batch)), np.diff(ends, prepend=0))
+    order = np.lexsort((links, document))
+    links, document = links[order], document[order]
+    new = np.flatnonzero((np.diff(links, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0))
+    counts = np.bincount(document[new], minlength=len(batch))
+    return lists(links[new], counts), lists(np.diff(np.append(new, len(links))).astype(np.int32), counts)
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in the corpus: ``a_id``, ``b_id``, ``links``."""
+def count_links(documents: DataFrame) -> DataFrame:
+    """How often each link occurs in the corpus: ``link`` and ``total``, from the ``links`` and ``times`` of documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            a, b, _ = linked_ids(batch)
-            pairs, links = np.unique(a << 32 | b, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(links)], ["a_id", "b_id", "links"])
+        for batch in batches:
+            links, place = np.unique(flat(batch["links"])[0], return_inverse=True)
+            total = np.zeros(len(links), np.int64)
+            np.add.at(total, place, flat(batch["times"])[0])
+            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(total)], ["link", "total"])
 
-    pairs = aligned.mapInArrow(count, "a_id long, b_id long, links long")
-    return pairs.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
+    return documents.select("links", "times").mapInArrow(count, "link long, total long").groupBy("link").agg(F.sum("total").alias("total"))
 
 
 @lru_cache(maxsize=4)
@@ -206,5 +208,5 @@ def spell_groups(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     digits = np.column_stack([decimals(len(str(order.max())))[order], after])
     used = digits != 0
     lengths = np.append(0, np.cumsum(used.sum(1)))
-    tokens = flat(batch["a_ids"])[1] + flat(batch["b_ids"])[1]
+    tokens = list_ends(batch["a_ids"]) + list_ends(batch["b_ids"])
     return digits[used], lengths[tokens]
