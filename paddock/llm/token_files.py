@@ -7,79 +7,119 @@ gives access to single tokens, counts and occurrences without decoding the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
+from paddock.llm.byte_letters import byte_letters
+from paddock.llm.hashing import text_slices
 from paddock.llm.wavelet import WaveletMatrix
 
 #: Ids after which a segment ends with the document.
 SEGMENT_IDS = 1_000_000
-#: Words whose ids a process remembers; as many older ones are at hand until the next are full.
-WORDS_KEPT = 200_000
+#: Words whose ids a process remembers before it starts anew.
+WORDS_KEPT = 300_000
+#: Bytes of text encoded at once.
+SLICE_BYTES = 1 << 20
 SEGMENT = ("shard int, segment int, levels int, doc_ids array<long>, lengths array<long>, n_ids long, planes binary, ones binary")
 
 
 class WordEncoder(dict):
     """The ids of words, as little-endian 32-bit integers, by a tokenizer that drops white space.
 
-    Such a tokenizer never joins what white space parts, so the ids of a text are those of its words in turn.
-    If it also takes letters, signs and small letters apart as most do, which a few words tell, then a word of
-    letters goes straight to its model, and signs at a word's end are looked up on their own.
+    Such a tokenizer never joins what white space parts, so the ids of a text are those of its words in turn, and
+    a word is encoded once for all texts at hand.  If the tokenizer merges bytes up to a mark at the end of a word
+    and takes small letters, single digits and runs of signs apart, which a few words tell, then plain words are
+    encoded together by a faster library.  All others go through the tokenizer itself.
     """
 
-    PROBES = ("plain", "caf\u00e9", "\u00fcber", "word,", "na\u00efve***", "unbelievably", "\u043c\u0438\u0440", "\u4f60\u597d")
-    SIGNS = ".,;:!?*#$%&|)"
+    PROBES = ("plain", "Caf\u00e9", "\u00fcber", "word,", "na\u00efve***", "it's", "''s", "a_b-1234$", "unbelievably", "\u043c\u0438\u0440", "\u4f60\u597d!")
+    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+    #: Capital letters up to here are made small alike everywhere.
+    LATIN = "\u024f"
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        self.tokenizer, self.simple = Tokenizer.from_str(tokenizer), True
-        level = ByteLevel(add_prefix_space=False, use_regex=False)
-        # The characters that stand for single bytes, taken from letters whose encoding holds each byte.
-        self.letters = {}
-        for letter in map(chr, [*range(33, 0x800), *range(0x800, 0xD800, 64), *range(0x10000, 0x110000, 0x1000)]):
-            self.letters.update(zip(letter.encode(), level.pre_tokenize_str(letter)[0][0]))
+        self.tokenizer = Tokenizer.from_str(tokenizer)
         spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
-        self.kept_spaces = re.compile("[" + "".join(c for c in spaces if self.whole(f"a{c}") != self.whole("a")) + "\0]")
-        self.simple = all(self.find(w) == self.whole(w) for w in self.PROBES)
-
-    def whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def find(self, word: str) -> bytes:
-        if not self.simple:
-            return self.whole(word)
-        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
-        stem = word.rstrip(self.SIGNS)
-        return self[stem] + self[word[len(stem):]] if stem != word and stem[-1:].lower().isalpha() else self.whole(word)
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = found = self.older.get(word) or self.find(word)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if len(self) > WORDS_KEPT:  # words that still occur come back from the older ones
-            self.older = dict(self)
-            self.clear()
+        self.kept_spaces = re.compile("[" + "".join(c for c in spaces if self.whole([f"a{c}"]) != self.whole(["a"])) + "\0]")
+        self.merger = self.merger_of(json.loads(tokenizer)["model"])
+        if self.merger and self.together(list(self.PROBES)) != self.whole(list(self.PROBES)):
+            self.merger = None
+
+    def merger_of(self, model: dict) -> tiktoken.Encoding | None:
+        """The same merges with a zero byte as the mark at the end of a word, if ids rise in the order of merges."""
+        mark, ids = model.get("end_of_word_suffix"), model["vocab"]
+        merged = [ids.get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in model.get("merges", [])]
+        if not mark or not merged or merged != sorted(merged):
+            return None
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in token.removesuffix(mark)) + b"\0" * token.endswith(mark): i
+                 for token, i in ids.items() if set(token.removesuffix(mark)) <= letters.keys() and i <= merged[-1]}
+        return tiktoken.Encoding("words", pat_str=r"[^\x00 ]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def whole(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def plain(self, word: str) -> bool:
+        """Whether a word holds only letters that no normalisation takes apart, ASCII digits and ASCII signs."""
+        if "<|" in word or self.kept_spaces.search(word):  # the first may be a special token
+            return False
+        if word.isascii():
+            return True
+        small = word.lower()
+        return ((small == word or max(word) <= self.LATIN) and is_normalized("NFC", word)
+                and "".join(c for c in small if c > "\x7f").isalpha())
+
+    def together(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, all encoded at once."""
+        parted = self.PARTS.sub("\\g<0>\0", " ".join(words).lower() + " ")
+        ids = np.array(self.merger.encode_ordinary(parted), "<u4")
+        data = np.frombuffer(parted.encode(), np.uint8)
+        parts = np.cumsum(data == 0)[data == 32]  # parts up to the end of each word
+        ends = np.append(0, np.flatnonzero(self.closing[ids]) + 1)[parts]
+        row = ids.tobytes()
+        return [row[4 * i:4 * j] for i, j in zip(np.append(0, ends).tolist(), ends.tolist())]
+
+    @cached_property
+    def closing(self) -> np.ndarray:
+        """Which ids end a part of a word."""
+        return np.array([self.merger.decode_single_token_bytes(i).endswith(b"\0") for i in range(self.merger.n_vocab)])
+
+    def learn(self, words: Iterable[str]) -> None:
+        plain, other = [], []
+        for word in words:
+            (plain if word.isascii() else other).append(word)
+        if not self.merger or "<|" in (all_plain := " ".join(plain)) or self.kept_spaces.search(all_plain):
+            plain, other = [], [*plain, *other]
+        others, other = other, []
+        for word in others:
+            (plain if self.merger and self.plain(word) else other).append(word)
+        if plain:
+            self.update(zip(plain, self.together(plain)))
+        self.update(zip(other, self.whole(other)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         # Python also splits at spaces that the tokenizer keeps.
-        words = [w for w in re.split(r"[ \t\n]", text) if w] if self.kept_spaces.search(text) else text.split()
-        return b"".join(map(self.__getitem__, words))
+        words = [[w for w in re.split(r"[ \t\n]", text) if w] if self.kept_spaces.search(text) else text.split() for text in texts]
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        self.learn(set(chain.from_iterable(words)).difference(self))
+        return [b"".join(map(self.__getitem__, of_text)) for of_text in words]
 
 
 @lru_cache(maxsize=1)
@@ -107,13 +147,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 "n_ids": matrix.n, "planes": matrix.planes.tobytes(), "ones": matrix.ones.astype("<u4").tobytes()}], schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                doc_ids.append(doc_id.as_py())
-                parts.append(encoder.encode(text.as_py() or "") + end)
-                held += len(parts[-1]) // 4
-                if held >= segment_ids:
-                    yield segment()
-                    doc_ids, parts, held, number = [], [], 0, number + 1
+            for first, texts in text_slices(batch["text"].fill_null(""), SLICE_BYTES):
+                for doc_id, ids in zip(batch["doc_id"].slice(first, len(texts)).to_pylist(), encoder.encode(texts.to_pylist())):
+                    doc_ids.append(doc_id)
+                    parts.append(ids + end)
+                    held += len(parts[-1]) // 4
+                    if held >= segment_ids:
+                        yield segment()
+                        doc_ids, parts, held, number = [], [], 0, number + 1
         if parts:
             yield segment()
 

@@ -132,6 +132,9 @@ def test_personal_data(spark):
            for r in table.orderBy("doc_id").select(personal_data.find_personal_data(table, tagger).alias("found")).collect()]
     assert got == [[("email", "ann@example.com", True), ("phone", "+1 (212) 555-0147", True), ("ip", "10.0.0.1", True),
                     ("card", "4111 1111 1111 1111", True), ("phone", "212-555-0199", False)], [], []]
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}10.0.0.{zeros}") == [(0, 1, 10_007)]
+    assert not personal_data.pattern_spans(f"{zeros}256.0.0.1")
     assert len(personal_data.pattern_spans("a" * 200_000 + "@" + "1" * 200_000)) == 0  # linear in long words
 
 
@@ -163,6 +166,16 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_words_are_encoded_as_by_the_tokenizer():
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    # Letters that normalisation takes apart, marks, capitals with two small forms, special tokens, signs and odd spaces.
+    words = ["হয়,", "হয়", "साफ़.", "བཀྲ་ཤིས།", "ΟΔΟΣ", "İzmir", "Été!", "ß$$$", "x²", "١٢٣", "don't", "''s", "a_b-12", "a<|endoftext|>b", "a\x1cb", "\0", "ﬁ", "🙂a"]
+    texts = [*words, " ".join(words), "", *(f"a{chr(c)}b{chr(c)}, {chr(c)}1" for c in range(1, 0x3100, 3))]
+    plain = token_files.Tokenizer.from_str(tokenizer)
+    got = token_files.WordEncoder(tokenizer).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_wavelet_matrix_lookups():
     ids = np.random.default_rng(6).integers(0, 50, 3000).astype(np.uint16)
     matrix = wavelet.WaveletMatrix.build(ids, 6)
