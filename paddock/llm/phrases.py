@@ -5,9 +5,9 @@ such words, so that copies of a passage are cut alike wherever they stand.  Only
 is counted, each weighted by how often it occurs.  Chunks overlap by one word less than the longest phrase, and a
 phrase belongs to the chunk in which it begins before the overlap, so that it counts once.
 
-A phrase can only be frequent if its words and pairs of words are.  Two passes over the dictionary note the frequent
-words and pairs in a table of bits of fixed size; the third counts the phrases that are left.  A bit that is set by
-chance only lets a rare phrase be counted in vain.
+A phrase can only be frequent if its words, pairs and triples of words are.  Three passes over the dictionary note
+these by their hashes in tables of bits of fixed size; the last counts the phrases that are left, as text.  A bit that
+is set by chance only lets a rare phrase be counted in vain.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ from paddock.llm.tables import stored
 LONGEST = 5
 #: One in so many places in a text marks the end of a chunk.
 SPACING = 64
-#: Bits of the tables of frequent words and pairs: 8 MB each.
+#: Runs of up to so many words are first counted by their hashes.
+NOTED = 3
+#: Each of the tables of noted runs has two to the power of this many bits: 8 MB.
 BITS = 26
+#: Bytes of the dictionary in which equal runs are counted together before they leave their task.
+SLICE_BYTES = 1 << 22
 
 WORD, SPACE, BREAK = 0, 1, 2
 
@@ -92,17 +96,20 @@ def as_strings(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def chunks_of(texts: pa.Array, overlap: int, spacing: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Chunks of all texts, in lower case with one space between words; how many words of each are not in the next
-    chunk too; and the text that each is from."""
+def marks(words: Words) -> np.ndarray:
+    """At which words a chunk begins within a piece, while the one before goes on up to the end of the overlap."""
+    return (run_hashes(words.hashes, LONGEST - 1) % np.uint64(SPACING) == 0) & (words_left(words.first) >= LONGEST - 1)
+
+
+def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Chunks of all texts, in lower case with one space between words, and the text that each is from."""
     words = Words(texts)
     if not len(words):
-        return pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    marked = (run_hashes(words.hashes, overlap) % np.uint64(spacing) == 0) & (words_left(words.first) >= overlap)
-    starts = np.flatnonzero(words.first | marked)
+        return pa.array([], pa.string()), np.zeros(0, np.int64)
+    starts = np.flatnonzero(words.first | marks(words))
     own = np.diff(np.append(starts, len(words)))
     last = np.append(words.first[starts[1:]], True)  # the last chunk of its piece
-    sizes = own + np.where(last, 0, overlap)
+    sizes = own + np.where(last, 0, LONGEST - 1)
     member = gather(np.arange(len(words)), starts, sizes)
     lengths = (words.ends - words.starts)[member] + 1
     ends = np.cumsum(lengths)
@@ -112,20 +119,20 @@ def chunks_of(texts: pa.Array, overlap: int, spacing: int) -> tuple[pa.Array, np
     closing = np.cumsum(sizes) - 1
     keep = np.ones(len(data), bool)
     keep[ends[closing] - 1] = False
-    return as_strings(data[keep], np.diff(ends[closing], prepend=0) - 1), own, words.text[starts]
+    return as_strings(data[keep], np.diff(ends[closing], prepend=0) - 1), words.text[starts]
 
 
 def dictionary_of(docs: DataFrame) -> DataFrame:
-    """Distinct chunks of the texts per ``lang``: ``chunk``, ``own`` (words before the overlap) and ``copies``."""
+    """Distinct chunks of the texts per ``lang``: ``chunk`` and ``copies``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch["text"].fill_null("")):
-                chunks, own, text = chunks_of(texts, LONGEST - 1, SPACING)
-                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(text + first)), chunks, pa.array(own)], ["lang", "chunk", "own"])
+                chunks, text = chunks_of(texts)
+                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(text + first)), chunks], ["lang", "chunk"])
 
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    return rows.mapInArrow(parse, "lang string, chunk string, own long").groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("copies"))
+    return rows.mapInArrow(parse, "lang string, chunk string").groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("copies"))
 
 
 class Runs:
@@ -138,9 +145,10 @@ class Runs:
         self.lang = langs.indices.to_numpy()[words.text]
         self.hashes = mix(words.hashes ^ of_lang[self.lang])
         self.left = words_left(words.first)
-        starts = np.flatnonzero(words.first)
-        place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
-        self.own = place < batch["own"].to_numpy()[words.text]
+        # Marked words that end a chunk begin the next one too, and belong to that.  A chunk of nothing else is a piece's last.
+        overlap = np.flatnonzero(marks(words) & (self.left == LONGEST - 1) & ~words.first)
+        self.own = np.ones(len(words), bool)
+        self.own[(overlap[:, None] + np.arange(LONGEST - 1)).ravel()] = False
         self.copies = batch["copies"].to_numpy()[words.text]
 
     def known(self, n: int, bits: np.ndarray) -> np.ndarray:
@@ -148,6 +156,14 @@ class Runs:
         places = run_hashes(self.hashes, n) & np.uint64((1 << BITS) - 1)
         return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (self.left >= n)
 
+    def possible(self, n: int, noted: list[Broadcast]) -> np.ndarray:
+        """From which words on a run of ``n`` words may be frequent, by the longest runs noted."""
+        if not noted:
+            return self.left >= n
+        size = min(n, len(noted))
+        known = np.append(self.known(size, noted[size - 1].value), np.zeros(n, bool))
+        return np.logical_and.reduce([known[k:k + len(self.words)] for k in range(n - size + 1)])
+
     def counted(self, begins: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The different runs of ``n`` words from the words where ``begins`` is true: hash, first place, copies."""
         places = np.flatnonzero(begins & self.own & (self.left >= n))
@@ -158,23 +174,27 @@ class Runs:
         return hashes[new], places[order[new]], np.add.reduceat(self.copies[places[order]], new) if len(new) else np.zeros(0, np.int64)
 
 
-def runs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Runs]]:
+def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the dictionary in batches of about ``SLICE_BYTES`` of text."""
+    waiting, size = [], 0
     for batch in batches:
-        for first, chunks in text_slices(batch["chunk"], 1 << 21):
-            part = batch.slice(first, len(chunks))
-            yield part, Runs(part)
+        for first, chunks in text_slices(batch["chunk"], SLICE_BYTES):
+            waiting.append(batch.slice(first, len(chunks)))
+            size += waiting[-1].nbytes
+            if size >= SLICE_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
-def frequent(dictionary: DataFrame, n: int, least: int, words: Broadcast | None = None) -> Broadcast:
-    """A table of bits of the runs of ``n`` words that occur ``least`` times or more, of words that do too."""
+def frequent(dictionary: DataFrame, n: int, least: int, noted: list[Broadcast]) -> Broadcast:
+    """A table of bits of the runs of ``n`` words that occur ``least`` times or more, given those of shorter ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in runs_in(batches):
-            begins = np.ones(len(runs.words), bool)
-            if words:
-                known = runs.known(1, words.value)
-                begins = known & np.append(known[1:], False)
-            hashes, _, copies = runs.counted(begins, n)
+        for batch in slices_of(batches):
+            runs = Runs(batch)
+            hashes, _, copies = runs.counted(runs.possible(n, noted), n)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(copies)], ["run", "copies"])
 
     counts = dictionary.mapInArrow(count, "run long, copies long").groupBy("run").agg(F.sum("copies").alias("copies"))
@@ -190,25 +210,32 @@ def frequent(dictionary: DataFrame, n: int, least: int, words: Broadcast | None
 
 
 def count_phrases(dictionary: DataFrame, least: int) -> DataFrame:
-    """Phrases of one to five words that occur ``least`` times or more: ``lang``, ``phrase``, ``words`` and ``times``."""
-    words = frequent(dictionary, 1, least)
-    pairs = frequent(dictionary, 2, least, words)
+    """Phrases of one to five words that occur ``least`` times or more: ``lang``, ``phrase``, ``words`` and ``times``.
+
+    The phrase of no words stands for all words of its language."""
+    names = ["lang", "phrase", "words", "times"]
+    noted: list[Broadcast] = []
+    for n in range(1, NOTED + 1):
+        noted.append(frequent(dictionary, n, least, noted[:]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, runs in runs_in(batches):
-            pair = begins = runs.known(2, pairs.value)
+        for part in slices_of(batches):
+            runs = Runs(part)
+            langs, of_lang = np.unique(runs.lang, return_index=True)
+            sizes = np.bincount(runs.lang[runs.own], runs.copies[runs.own], len(langs) and langs[-1] + 1).astype(np.int64)[langs]
+            yield pa.RecordBatch.from_arrays(
+                [part["lang"].take(pa.array(runs.words.text[of_lang])), pa.array([""] * len(langs), pa.string()),
+                 pa.array(np.zeros(len(langs), np.int32)), pa.array(sizes)], names)
             for n in range(1, LONGEST + 1):
-                if n > 2:  # every pair in the run must be known
-                    begins = begins & np.append(pair[n - 2:], np.zeros(n - 2, bool))[:len(pair)]
-                _, places, copies = runs.counted(begins if n > 1 else runs.known(1, words.value), n)
+                _, places, copies = runs.counted(runs.possible(n, noted), n)
                 starts = runs.words.starts[places]
                 lengths = runs.words.ends[places + n - 1] - starts
                 yield pa.RecordBatch.from_arrays(
                     [part["lang"].take(pa.array(runs.words.text[places])), as_strings(gather(runs.words.data, starts, lengths), lengths),
-                     pa.array(np.full(len(places), n, np.int32)), pa.array(copies)], ["lang", "phrase", "words", "times"])
+                     pa.array(np.full(len(places), n, np.int32)), pa.array(copies)], names)
 
     counts = dictionary.mapInArrow(count, "lang string, phrase string, words int, times long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    return counts.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where((F.col("times") >= least) | (F.col("words") == 0))
 
 
 def mine_phrases(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFrame:
@@ -224,11 +251,11 @@ def mine_phrases(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     """
     dictionary = stored(dictionary_of(docs), "chunks")
     phrases = stored(count_phrases(dictionary, least), "phrases")
-    sizes = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("copies")).alias("n"))
+    sizes = phrases.where("words = 0").select("lang", F.col("times").alias("n"))
     cuts = (phrases.where("words > 1").withColumn("k", F.explode(F.expr("sequence(1, words - 1)")))
             .withColumn("left", F.expr("substring_index(phrase, ' ', k)"))
             .withColumn("right", F.expr("substring_index(phrase, ' ', k - words)")))
-    parts = phrases.select("lang", F.col("phrase").alias("part"), F.col("times").alias("t"))
+    parts = phrases.where("words > 0").select("lang", F.col("phrase").alias("part"), F.col("times").alias("t"))
     for side, times in (("left", "l"), ("right", "r")):
         cuts = cuts.join(parts.select("lang", F.col("part").alias(side), F.col("t").alias(times)), ["lang", side])
     # Wide enough for a hundred trillion words; the products are exact.

@@ -48,10 +48,9 @@ def test_phrases_equal_counts_of_every_phrase(spark, texts, least, most):
 def test_copies_of_a_passage_share_chunks():
     rng = random.Random(8)
     passage = " ".join(f"w{rng.randrange(500)}" for _ in range(2000))
-    chunks, own, text = phrases.chunks_of(pa.array([f"before {passage}", f"quite another start {passage} and end"]), 4, 64)
+    chunks, text = phrases.chunks_of(pa.array([f"before {passage}", f"quite another start {passage} and end"]))
     first, second = (set(c for c, t in zip(chunks.to_pylist(), text) if t == k) for k in (0, 1))
     assert len(first & second) >= len(first) - 2 > 10
-    assert sum(own) == 2001 + 2005
 
 
 def test_no_documents(spark):
