@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.changes import upsert_table
@@ -52,17 +52,16 @@ def shape_delivery(delivered: DataFrame, name: str, data_source: str) -> DataFra
 def load_feed(spark: SparkSession, source_dir: str, layer: Layer, name: str, file_date: str,
               data_source: str = "archive") -> int:
     """Load one feed of one delivery; returns the number of delivered rows read."""
-    spec = feed(name)
+    spec, read = feed(name), Observation()
     delivered = read_delivery(spark, source_dir, name, file_date)
-    rows_read = delivered.count()
-    if rows_read == 0:
+    if delivered.isEmpty():
         return 0
-    rows = shape_delivery(delivered, name, data_source)
+    rows = shape_delivery(delivered.observe(read, F.count(F.lit(1)).alias("rows")), name, data_source)
     if spec.kind == FACT:
         upsert_table(layer, name, rows, list(spec.processed_keys), spec.partition_by)
     else:
         layer.save(rows, name, spec.partition_by)
-    return rows_read
+    return read.get["rows"]
 
 
 def ingest_delivery(spark: SparkSession, source_dir: str, layer: Layer, file_date: str,

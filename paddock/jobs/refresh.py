@@ -58,7 +58,7 @@ def refresh_standings_table(layer: Layer, kind: str, file_date: str) -> None:
     touched = rr.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
     seasons = scope_partitions(rr, "race_year", touched)
     table = f"{kind}_standings"
-    layer.replace_partitions_from(STANDINGS[kind](seasons), table, "race_year")
+    layer.overwrite_partitions(STANDINGS[kind](seasons), table, "race_year")
 
 
 def refresh_race_results(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -157,8 +157,8 @@ def insert_missing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         read_delivery(spark, source_dir, "lap_times", dates[-1]).dropDuplicates()).select(*LAP_COLUMNS)
     target = layer_table.read("lap_times")
     scoped = scope_partitions(target, "race_id", source.select("race_id").distinct())
-    layer_table.replace_partitions_from(insert_missing(scoped, source, ["race_id", "driver_id", "lap"]),
-                                        "lap_times", "race_id")
+    layer_table.overwrite_partitions(insert_missing(scoped, source, ["race_id", "driver_id", "lap"]),
+                                     "lap_times", "race_id")
     return layer_table.read("lap_times").select(*LAP_COLUMNS)
 
 
@@ -232,7 +232,7 @@ def quarantine_bad_results(spark: SparkSession, source_dir: str) -> DataFrame:
     layer = fresh_layer(spark)
     checked = validate_results(current_feed(spark, source_dir, "results"), read_feed(spark, source_dir, "drivers"))
     stage_cols = feed("results").processed_columns() + ["file_date"]
-    layer.replace_from(checked.select(*stage_cols, "reason"), "results_checked")
+    layer.save(checked.select(*stage_cols, "reason"), "results_checked")
     checked_rows = layer.read("results_checked")
     layer.save(checked_rows.where(F.col("reason").isNull()).select(*stage_cols), "results", "race_id")
     layer.save(checked_rows.where(F.col("reason").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import Layer, in_partitions
+from paddock.operators.tables import Layer, scope_partitions, staged
 
 
 class DuplicateKeyError(ValueError):
@@ -96,68 +96,45 @@ def touched_partitions(target: DataFrame, source: DataFrame, keys, partition_by:
     return touched.distinct()
 
 
-def scope_partitions(target: DataFrame, partition_by: str, touched: DataFrame) -> DataFrame:
-    """Target rows in the touched partitions.
-
-    Only the distinct partition values reach the driver (as many as the table has partitions at
-    most); filtering on them as literals lets Spark list and read just those partition folders.
-    """
-    return in_partitions(target, partition_by, [r[0] for r in touched.collect()])
-
-
-def _replace_touched(layer: Layer, table: str, next_state: DataFrame, keys, partition_by: str, touched: DataFrame) -> None:
-    """Write the next state of the touched partitions.  Where a key doesn't fix its partition, a change can move
-    the last row out of one, which is then dropped."""
-    emptied = []
-    if partition_by not in keys:
-        emptied = [r[0] for r in touched.join(next_state.select(partition_by).distinct(), partition_by, "left_anti")
-                   .where(F.col(partition_by).isNotNull()).collect()]
-    layer.replace_partitions_from(next_state, table, partition_by)
-    if emptied:
-        layer.drop_partitions(table, partition_by, emptied)
-
-
 def upsert_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str) -> None:
     """Upsert ``source`` into a stored table partitioned by ``partition_by``.
 
-    The first load creates the table.  Later loads read only the partitions the change touches
-    and replace just those partitions.
+    The source is evaluated once.  The first load creates the table.  Later loads read only the partitions the change
+    touches and replace just those partitions.
     """
-    assert_unique_keys(source, keys)
-    if not layer.exists(table):
-        layer.save(source, table, partition_by)
-        return
-    target = layer.read(table)
-    touched = touched_partitions(target, source, keys, partition_by)
-    scoped = scope_partitions(target, partition_by, touched)
-    _replace_touched(layer, table, upsert(scoped, source.select(*target.columns), keys), keys, partition_by, touched)
+    with staged(source, table) as rows:
+        assert_unique_keys(rows, keys)
+        if not layer.exists(table):
+            layer.save(rows, table, partition_by)
+            return
+        target = layer.read(table)
+        touched = touched_partitions(target, rows, keys, partition_by)
+        layer.change_partitions(table, partition_by, touched, lambda old: upsert(old, rows.select(*target.columns), keys), partition_by not in keys)
 
 
 def merge_table(layer: Layer, table: str, source: DataFrame, keys, partition_by: str,
                 on_match: dict[str, Column], on_insert: dict[str, Column]) -> None:
     """``merge`` applied to a stored partitioned table, rewriting only the touched partitions.
 
-    The first load creates the table from the source shaped by ``on_insert``.
+    The table must exist.
     """
     if not layer.exists(table):
         raise ValueError(f"table {table} must exist before merging into it")
-    assert_unique_keys(source, keys)
-    target = layer.read(table)
-    touched = touched_partitions(target, source, keys, partition_by)
-    nxt, _ = merge(scope_partitions(target, partition_by, touched), source, keys, on_match, on_insert)
-    _replace_touched(layer, table, nxt, keys, partition_by, touched)
+    with staged(source, table) as rows:
+        assert_unique_keys(rows, keys)
+        touched = touched_partitions(layer.read(table), rows, keys, partition_by)
+        layer.change_partitions(table, partition_by, touched, lambda old: merge(old, rows, keys, on_match, on_insert)[0], partition_by not in keys)
+
+
+def partitions_where(target: DataFrame, where: Column, partition_by: str) -> DataFrame:
+    """Partitions with a row for which the predicate is true."""
+    return target.where(F.coalesce(where, F.lit(False))).select(partition_by).distinct()
 
 
 def delete_from_table(layer: Layer, table: str, where: Column, partition_by: str) -> None:
     """Delete matching rows from a stored partitioned table; partitions left empty are dropped."""
-    target = layer.read(table)
-    touched = target.where(F.coalesce(where, F.lit(False))).select(partition_by).distinct()
-    scoped = scope_partitions(target, partition_by, touched)
-    survivors = delete(scoped, where)
-    emptied = touched.join(survivors.select(partition_by).distinct(), partition_by, "left_anti")
-    emptied_values = [r[0] for r in emptied.collect()]
-    layer.replace_partitions_from(survivors, table, partition_by)
-    layer.drop_partitions(table, partition_by, emptied_values)
+    layer.change_partitions(table, partition_by, partitions_where(layer.read(table), where, partition_by),
+                            lambda old: delete(old, where), may_empty=True)
 
 
 def update_table(layer: Layer, table: str, where: Column, assignments: dict[str, Column],
@@ -168,7 +145,5 @@ def update_table(layer: Layer, table: str, where: Column, assignments: dict[str,
     """
     if partition_by in assignments:
         raise ValueError("updating the partition column would move rows between partitions")
-    target = layer.read(table)
-    touched = target.where(F.coalesce(where, F.lit(False))).select(partition_by).distinct()
-    layer.replace_partitions_from(update(scope_partitions(target, partition_by, touched), where, assignments),
-                                  table, partition_by)
+    layer.change_partitions(table, partition_by, partitions_where(layer.read(table), where, partition_by),
+                            lambda old: update(old, where, assignments))

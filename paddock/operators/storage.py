@@ -6,7 +6,9 @@ data is replaced through Spark's own overwrite and partition commands.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from paddock.session import work_dir
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -46,3 +48,10 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows as a table in the shared working folder: computed once, whatever is built on them."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

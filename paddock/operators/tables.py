@@ -3,17 +3,19 @@
 A layer is a catalog database with its own storage location (raw, processed, presentation).
 Partitioned tables are rebalanced before a write: small partition values get one file each, and
 large ones are split over several tasks.  Replacing only some partitions uses Spark's dynamic partition overwrite with
-``insertInto``; the setting is scoped to the write.  A table that is read while its next state is
-computed is first staged to the shared working folder, because Spark refuses to overwrite a table
-it is reading.  This assumes one writer per table at a time; each partition is replaced when the
-write job commits, so readers never see half-written partitions, but a write touching many
-partitions is not atomic across them.
+``insertInto``, which may read the table it writes; the setting is scoped to the write.  This assumes one writer per
+table at a time; each partition is replaced when the write job commits, so readers never see half-written partitions,
+but a write touching many partitions is not atomic across them.
+
+A whole table is replaced by writing the new one under a name of its own, which then takes the old one's name.
 """
 
 from __future__ import annotations
 
 import contextlib
+from collections.abc import Callable, Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,15 @@ from paddock.session import work_dir
 
 _DROP_BATCH = 500
 ROW_COUNT = "paddock.row_count"
+#: What a table's replacement is called while it is written, after the table's name.
+NEXT = "__next"
 
 
 @contextlib.contextmanager
-def _dynamic_partition_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for a while."""
     previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -38,6 +42,29 @@ def _dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.set(key, previous)
 
 
+def _dynamic_partition_overwrite(spark: SparkSession):
+    return _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+@contextlib.contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows as files in the shared working folder, for several uses; removed at the end."""
+    path = work_dir(df.sparkSession, f"stage-{label}")
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        storage.remove_staging(df.sparkSession, path)
+
+
+def _rows_seen(observed: Observation) -> int | None:
+    """Rows counted during a write; None if Spark could tell that there are none and left out the counting."""
+    try:
+        return observed.get["rows"]
+    except Py4JJavaError:
+        return None
+
+
 def _literal(value) -> str:
     if value is None:
         raise ValueError("a NULL partition value cannot be named")
@@ -46,13 +73,15 @@ def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def in_partitions(df: DataFrame, column: str, values) -> DataFrame:
-    """Rows of ``df`` whose partition value is listed; literal values let Spark prune folders."""
-    values = list(values)
-    cond = F.col(column).isin([v for v in values if v is not None])
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return df.where(cond)
+def scope_partitions(target: DataFrame, partition_by: str, touched: DataFrame) -> DataFrame:
+    """Rows of ``target`` in the partitions whose values are in ``touched``, NULL included.
+
+    The distinct values, at most one for each folder that the catalog lists anyway, become part of the query, so that
+    Spark lists and reads only their folders.  A join would leave the choice to the run, but list all folders first.
+    """
+    values = [r[0] for r in touched.select(partition_by).distinct().collect()]
+    listed = F.col(partition_by).isin([v for v in values if v is not None])
+    return target.where(listed | F.col(partition_by).isNull() if None in values else listed)
 
 
 class Layer:
@@ -79,17 +108,31 @@ class Layer:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def exists(self, table: str) -> bool:
+    def _listed(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def exists(self, table: str) -> bool:
+        """Whether the table is there.  If its replacement was stopped before it took the name, that is done first."""
+        if not self._listed(table) and self._listed(table + NEXT):
+            self._take_name(table)
+        return self._listed(table)
+
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         return self.spark.table(self.name(table))
 
+    def _take_name(self, table: str) -> None:
+        """Give a complete replacement the name of its table."""
+        self.spark.sql(f"ALTER TABLE {self.name(table + NEXT)} RENAME TO {self.name(table)}")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(self.name(table))):
+            self.spark.catalog.recoverPartitions(self.name(table))
+
     def tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.name.endswith(NEXT))
 
     def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        for name in (table + NEXT, table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(name)}")
 
     def _set_rows(self, table: str, rows: int) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{ROW_COUNT}' = '{int(rows)}')")
@@ -110,15 +153,20 @@ class Layer:
     # Writes -------------------------------------------------------------------------------
 
     def save(self, df: DataFrame, table: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
-        """Create or wholly replace a managed table.
+        """Create or wholly replace a managed table.  ``df`` may read the table that it replaces.
 
-        The rows of a replacement are complete in a staged copy before the old table goes, so a query that fails
-        leaves the old table as it was.
+        The new table is complete before the old one is dropped and leaves its name to it, so a failure at any point
+        leaves one of the two.
         """
-        if mode == "overwrite" and self.exists(table):
-            self.replace_from(df, table, partition_by)
-        else:
+        if mode != "overwrite" or not self.exists(table):
             self._create(df, table, partition_by, mode)
+            return
+        self.drop(table + NEXT)
+        # Partitions that the catalog doesn't track move with their folder.
+        with _setting(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            self._create(df, table + NEXT, partition_by, "errorifexists")
+        self.spark.sql(f"DROP TABLE {self.name(table)}")
+        self._take_name(table)
 
     def _create(self, df: DataFrame, table: str, partition_by: str | None, mode: str) -> None:
         written = Observation()
@@ -155,57 +203,64 @@ class Layer:
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows, matching columns by name; duplicates are kept."""
-        before = self.row_count(table)
-        target_cols = self.read(table).columns
-        added = df.count()
+        before, added = self.row_count(table), Observation()
+        rows = df.select(*self.read(table).columns).observe(added, F.count(F.lit(1)).alias("rows"))
         self._forget_rows(table)
-        df.select(*target_cols).write.insertInto(self.name(table), overwrite=False)
-        self._set_rows(table, before + added)
+        rows.write.insertInto(self.name(table), overwrite=False)
+        self._set_rows(table, before + added.get["rows"])
+
+    def _replace(self, rows: DataFrame, table: str, partition_by: str) -> None:
+        with _dynamic_partition_overwrite(self.spark):
+            (rows.select(*self.read(table).columns).hint("rebalance", F.col(partition_by))
+             .write.insertInto(self.name(table), overwrite=True))
 
     def overwrite_partitions(self, df: DataFrame, table: str, partition_by: str) -> None:
-        """Create the table, or replace only the partitions present in ``df``."""
+        """Create the table, or replace only the partitions present in ``df``, which may read the table."""
         if not self.exists(table):
             self.save(df, table, partition_by)
             return
-        before = self.row_count(table)
-        values = [r[0] for r in df.select(partition_by).distinct().collect()]
-        replaced = in_partitions(self.read(table), partition_by, values).count()
-        written = df.count()
-        cols = self.read(table).columns
+        before, written = self.row_count(table), Observation()
+        with staged(df.observe(written, F.count(F.lit(1)).alias("rows")), table) as rows:
+            replaced = scope_partitions(self.read(table), partition_by, rows).count()
+            self._forget_rows(table)
+            self._replace(rows, table, partition_by)
+        self._set_rows(table, before - replaced + written.get["rows"])
+
+    def change_partitions(self, table: str, partition_by: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame],
+                          may_empty: bool = False) -> None:
+        """Replace the partitions in ``touched`` by what ``change`` makes of their rows, in one pass.
+
+        With ``may_empty``, partitions that it leaves without rows are looked for first and dropped; only their values
+        reach the driver, to be named in the command.
+        """
+        before, old, new = self.row_count(table), Observation(), Observation()
+        rows = scope_partitions(self.read(table), partition_by, touched)
+        emptied = []
+        if may_empty:
+            left = change(rows).select(partition_by).distinct()
+            emptied = [r[0] for r in rows.select(partition_by).distinct().join(left, partition_by, "left_anti")
+                       .where(F.col(partition_by).isNotNull()).collect()]
+        n = F.count(F.lit(1)).alias("rows")
+        changed = change(rows.observe(old, n)).observe(new, n)
         self._forget_rows(table)
-        with _dynamic_partition_overwrite(self.spark):
-            (df.select(*cols).hint("rebalance", F.col(partition_by))
-             .write.insertInto(self.name(table), overwrite=True))
-        self._set_rows(table, before - replaced + written)
-
-    def replace_partitions_from(self, next_state: DataFrame, table: str, partition_by: str) -> None:
-        """Write ``next_state`` (which may read ``table``) over its partitions via a staged copy."""
-        stage = work_dir(self.spark, f"stage-{table}")
-        try:
-            next_state.write.parquet(stage)
-            staged = self.spark.read.parquet(stage)
-            self.overwrite_partitions(staged, table, partition_by)
-        finally:
-            storage.remove_staging(self.spark, stage)
-
-    def replace_from(self, next_state: DataFrame, table: str, partition_by: str | None = None) -> None:
-        """Wholly replace ``table`` with ``next_state`` (which may read it) via a staged copy."""
-        stage = work_dir(self.spark, f"stage-{table}")
-        try:
-            next_state.write.parquet(stage)
-            self._create(self.spark.read.parquet(stage), table, partition_by, "overwrite")
-        finally:
-            storage.remove_staging(self.spark, stage)
+        self._replace(changed, table, partition_by)
+        self._drop_listed(table, partition_by, emptied)
+        seen = _rows_seen(old), _rows_seen(new)
+        if None not in seen:
+            self._set_rows(table, before - seen[0] + seen[1])
+
+    def _drop_listed(self, table: str, column: str, listed: list) -> None:
+        for i in range(0, len(listed), _DROP_BATCH):
+            specs = ", ".join(f"PARTITION ({column}={_literal(v)})" for v in listed[i:i + _DROP_BATCH])
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
 
     def drop_partitions(self, table: str, column: str, values) -> int:
         """Drop the listed partition values; managed partitions lose their files."""
         listed = sorted({v for v in values if v is not None})
         before = self.row_count(table)
-        dropped = in_partitions(self.read(table), column, listed).count() if listed else 0
+        dropped = self.read(table).where(F.col(column).isin(listed)).count() if listed else 0
         self._forget_rows(table)
-        for i in range(0, len(listed), _DROP_BATCH):
-            specs = ", ".join(f"PARTITION ({column}={_literal(v)})" for v in listed[i:i + _DROP_BATCH])
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
+        self._drop_listed(table, column, listed)
         self._set_rows(table, before - dropped)
         return len(listed)
 
@@ -219,6 +274,8 @@ class Layer:
         """Each table's kind, column count and row count."""
         rows = []
         for t in self.spark.catalog.listTables(self.database):
+            if t.name.endswith(NEXT):
+                continue
             cols = len(self.read(t.name).columns)
             rows.append((t.name, t.tableType, cols, self.row_count(t.name)))
         return self.spark.createDataFrame(rows, "table_name string, kind string, columns int, rows bigint")

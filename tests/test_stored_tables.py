@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paddock.jobs import table_ops
 from paddock.jobs.ingest import fresh_layer
 from paddock.operators.changes import DuplicateKeyError, upsert_table
+from paddock.operators.tables import scope_partitions
 
 
 def rows(df):
@@ -34,6 +35,52 @@ def test_a_failed_overwrite_leaves_the_old_table(spark):
     assert layer.read("t").count() == layer.row_count("t") == 3
 
 
+@pytest.mark.parametrize("partition_by", [None, "p"])
+def test_a_replacement_stopped_at_any_command_leaves_a_whole_table(spark, monkeypatch, partition_by):
+    old, new = ({(k, k % n) for k in range(size)} for size, n in ((6, 3), (8, 2)))
+    outcomes = set()
+    for allowed in range(12):
+        layer, left = fresh_layer(spark, "stopped"), [allowed]
+        layer.save(spark.createDataFrame(sorted(old), "id long, p long"), "t", partition_by)
+        run = spark.sql
+
+        def limited(command, *args, run=run, left=left):
+            if left[0] == 0:
+                raise OSError("made to fail")
+            left[0] -= 1
+            return run(command, *args)
+
+        with monkeypatch.context() as m:
+            m.setattr(spark, "sql", limited)
+            try:
+                layer.save(layer.read("t").limit(0).unionByName(spark.createDataFrame(sorted(new), "id long, p long")), "t", partition_by)
+            except OSError:
+                pass
+        found = {(r.id, r.p) for r in layer.read("t").collect()}
+        assert found in (old, new) and layer.row_count("t") == len(found) and layer.tables() == ["t"]
+        outcomes.add(len(found))
+        if left[0]:
+            break
+    assert outcomes == {6, 8} and left[0]
+
+
+def test_changes_reach_rows_without_a_partition(spark):
+    layer = fresh_layer(spark, "nulls")
+    schema = "id int, v string, season int"
+    upsert_table(layer, "t", spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "a", 2001)], schema), ["id"], "season")
+    upsert_table(layer, "t", spark.createDataFrame([(2, "b", None), (4, "b", 2002)], schema), ["id"], "season")
+    assert {(r.id, r.v) for r in layer.read("t").collect()} == {(1, "a"), (2, "b"), (3, "a"), (4, "b")}
+    assert layer.row_count("t") == 4
+
+
+def test_only_touched_partitions_are_read(spark):
+    layer = fresh_layer(spark, "pruned")
+    layer.save(spark.range(40).selectExpr("id", "id % 20 as p"), "t", "p")
+    scoped = scope_partitions(layer.read("t"), "p", spark.range(3, 5).selectExpr("id as p"))
+    assert scoped.count() == 4
+    assert "PartitionFilters: [p" in scoped._jdf.queryExecution().toString()
+
+
 def test_row_count_after_an_interrupted_load(spark, monkeypatch):
     layer = fresh_layer(spark, "interrupted")
     layer.save(spark.range(2), "t")
