@@ -1,7 +1,7 @@
 """Main text of web pages, by a minimum cut between content and boilerplate.
 
-A page becomes a row of text blocks.  A classifier's costs tie every block to content or to boilerplate;
-smoothness ties it to its neighbours on the page and in the document tree.  The cheapest cut through these
+A page becomes a row of text blocks.  The costs of a classifier, learned from labelled pages, tie every block to
+content or to boilerplate; smoothness ties it to its neighbours on the page and in the document tree.  The cheapest cut through these
 ties labels all blocks at once.
 """
 
@@ -12,6 +12,7 @@ from collections import deque
 from dataclasses import dataclass, field
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,60 +29,62 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("script style title textarea template noscript iframe svg math select option object canvas audio video".split())
 #: Elements that end where another one of their kind begins.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
+#: Elements that are one line of what holds them.
+LINES = CLOSED_BY_NEXT | frozenset("h1 h2 h3 h4 h5 h6".split())
 
-#: What an element around a block says for content, in log-odds.
-ELEMENT_COSTS = {"article": 3.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0,
-                 "button": -9.0, "header": -9.0}
-#: Parts of classes, ids and roles of what isn't the article.
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer "
-    "gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
-CONTENT_NAMES = frozenset("article content entry main post story".split())
-BOILERPLATE_COST, CONTENT_COST = -9.0, 1.5
-#: How strongly blocks that follow each other, and such under one parent, keep together.
-NEXT_ON_PAGE, NEXT_IN_PARENT = 0.1, 1.0
+#: Strengths that are tried for the ties between blocks that follow each other, and between such under one parent.
+NEXT_ON_PAGE, NEXT_IN_PARENT = (0.0, 0.1, 0.3, 0.6, 1.0), (0.0, 0.5, 1.0, 1.5, 2.5)
 
 
 @dataclass
 class Element:
     name: str
-    cost: float
-    number: int
+    signs: frozenset[str]
+    parent: tuple
 
 
 @dataclass
 class Block:
-    parent: int
-    cost: float
+    parent: tuple
+    signs: frozenset[str]
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def element_cost(name: str, attributes: str, inside_article: bool) -> float:
-    """What an element says about the blocks in it.  The header of an article holds its title, so it says nothing."""
-    cost = 0.0 if name == "header" and inside_article else ELEMENT_COSTS.get(name, 0.0)
-    if attributes and name not in ("html", "body"):
+@dataclass
+class Labeller:
+    """Log-odds that each sign gives a block for being content, and the strengths of the two kinds of ties."""
+
+    weights: dict[str, float]
+    next_on_page: float = 0.0
+    next_in_parent: float = 0.0
+
+
+def element_signs(name: str, attributes: str, inside_article: bool) -> set[str]:
+    """An element's name and the parts of its classes, ids and roles.  The header of an article holds its title, so
+    it isn't a page's header; a name such as "with-sidebar" speaks of something else on the page."""
+    if name in ("html", "body"):
+        return set()
+    signs = {"<article header" if name == "header" and inside_article else f"<{name}"}
+    if attributes:
         for value in NAMED.findall(attributes):
             parts = set(PART.findall(value.lower()))
-            if parts & BOILERPLATE_NAMES and not parts & {"has", "with", "no"}:
-                return min(cost, 0.0) + BOILERPLATE_COST
-            if parts & CONTENT_NAMES:
-                cost += CONTENT_COST
-    return cost
+            if not parts & {"has", "with", "no"}:
+                signs |= parts
+    return signs
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The page's blocks with text, in order, with what the elements around them say."""
-    stack, blocks, block, at, links, numbers = [Element("", 0.0, 0)], [], None, 0, 0, 0
+    """The page's blocks with text, in order, with the signs of the elements around them."""
+    stack, blocks, block, at, links, numbers = [Element("", frozenset(), (0,))], [], None, 0, 0, 0
 
     def add(text: str) -> None:
         nonlocal block
         if block is None:
             if not text.strip():
                 return
-            block = Block(stack[-1].number, sum(e.cost for e in stack))
+            block = Block(stack[-1].parent, stack[-1].signs)
             blocks.append(block)
         block.pieces.append(text)
         block.linked += len(text) if links else 0
@@ -114,7 +117,10 @@ def page_blocks(html: str) -> list[Block]:
                 stack.pop()
             numbers += 1
             inside = any(e.name in ("article", "main") for e in stack)
-            stack.append(Element(name, element_cost(name, attributes, inside), numbers if name not in CLOSED_BY_NEXT else stack[-1].number))
+            signs, parent = element_signs(name, attributes, inside), (numbers,)
+            if name in LINES:  # a paragraph or heading belongs with those of its parent that are named alike
+                parent = (*stack[-1].parent, *sorted(signs - {f"<{name}"}))
+            stack.append(Element(name, stack[-1].signs | signs, parent))
     if at < len(html):
         add(unescape(html[at:]))
     for b in blocks:
@@ -122,9 +128,17 @@ def page_blocks(html: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
-def content_cost(block: Block) -> float:
-    """Log-odds that the block is content: what is around it, its length, and the part of it in links."""
-    return block.cost + min(len(block.text), 200) / 100 + 0.2 - 3.0 * block.linked / max(len(block.text), 1)
+def text_signs(block: Block) -> list[str]:
+    """A block's length, and the part of it in links."""
+    linked = min(block.linked / len(block.text), 1.0)
+    return [f"length {min(len(block.text).bit_length(), 9)}", f"links {round(3 * linked)}"]
+
+
+def content_cost(block: Block, weights: dict[str, float]) -> float:
+    """Log-odds that the block is content.  Elements around it that speak for the same label say the same thing, so only
+    the strongest on each side counts: an advert in an article in a main part is still an advert."""
+    around = [0.0, *(weights.get(sign, 0.0) for sign in block.signs)]
+    return min(around) + max(around) + sum(weights.get(sign, 0.0) for sign in text_signs(block))
 
 
 def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
@@ -172,21 +186,51 @@ def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[
             room[b][a] += flow
 
 
-def main_text(html: str) -> str:
-    """The blocks that the cut leaves with content, a line each."""
-    blocks, last, ties = page_blocks(html), {}, {}
+def label_blocks(blocks: list[Block], labeller: Labeller) -> list[bool]:
+    """Which blocks the cheapest cut leaves with content."""
+    last, ties = {}, {}
     for k, block in enumerate(blocks):
         if k:
-            ties[k - 1, k] = NEXT_ON_PAGE
+            ties[k - 1, k] = labeller.next_on_page
         if block.parent in last:
             pair = last[block.parent], k
-            ties[pair] = ties.get(pair, 0.0) + NEXT_IN_PARENT
+            ties[pair] = ties.get(pair, 0.0) + labeller.next_in_parent
         last[block.parent] = k
-    kept = minimum_cut([content_cost(b) for b in blocks], ties)
-    return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
+    return minimum_cut([content_cost(b, labeller.weights) for b in blocks], ties)
+
+
+def main_text(html: str, labeller: Labeller) -> str:
+    """The page's content, a block a line."""
+    blocks = page_blocks(html)
+    return "\n".join(b.text for b, keep in zip(blocks, label_blocks(blocks, labeller)) if keep)
 
 
-def extract_main_text(html: Column) -> Column:
+def train_labeller(pages: list[tuple[str, str]], ridge: float = 0.03) -> Labeller:
+    """Learn from pages with their main texts, a block a line.
+
+    Two pages in three give the blocks' costs, by logistic regression; the ties are those that label the others best.
+    """
+    parsed = []
+    for html, text in pages:
+        blocks, lines = page_blocks(html), set(text.split("\n"))
+        parsed.append((blocks, [b.text in lines for b in blocks]))
+    rows = [([*b.signs, *text_signs(b)], label) for k, page in enumerate(parsed) if k % 3 for b, label in zip(*page)]
+    places = {sign: k for k, sign in enumerate(sorted({sign for signs, _ in rows for sign in signs}))}
+    x, y, w = np.zeros((len(rows), len(places))), np.array([label for _, label in rows], float), np.zeros(len(places))
+    for row, (signs, _) in zip(x, rows):
+        row[[places[sign] for sign in signs]] = 1
+    for _ in range(20):  # Newton's method
+        p = 1 / (1 + np.exp(-x @ w))
+        w += np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
+    weights = dict(zip(places, w.tolist()))
+
+    def mistakes(labeller: Labeller) -> int:
+        return sum(a != b for blocks, labels in parsed[::3] for a, b in zip(label_blocks(blocks, labeller), labels))
+
+    return min((Labeller(weights, a, b) for a in NEXT_ON_PAGE for b in NEXT_IN_PARENT), key=mistakes)
+
+
+def extract_main_text(html: Column, labeller: Labeller) -> Column:
     """The main text of a page: the article's blocks in page order, one per line, each with single spaces.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers' comments are left out.
@@ -195,6 +239,6 @@ def extract_main_text(html: Column) -> Column:
 
     @F.arrow_udf("string")
     def texts(pages: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.as_py() or "") for page in pages], pa.string())
+        return pa.array([main_text(page.as_py() or "", labeller) for page in pages], pa.string())
 
     return texts(html)

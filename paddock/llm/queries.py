@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, embedding_links, html_text, labelled_contacts, mixing, ngram_join, personal_data, phrases, quality, repeated_text, token_alignment, token_files, url_filter, vector_search
+from paddock.llm import decontaminate, embedding_links, html_text, labelled_contacts, labelled_pages, mixing, ngram_join, personal_data, phrases, quality, repeated_text, token_alignment, token_files, url_filter, vector_search
 from paddock.llm.tables import stored
 from paddock.session import work_dir
 
@@ -88,7 +88,8 @@ def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
-    return (table(spark, folder, "pages").select("page_id", "url", html_text.extract_main_text(F.col("html")).alias("text"))
+    labeller = html_text.train_labeller(labelled_pages.labelled_pages())
+    return (table(spark, folder, "pages").select("page_id", "url", html_text.extract_main_text(F.col("html"), labeller).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

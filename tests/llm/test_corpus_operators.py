@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import (decontaminate, embedding_links, html_text, labelled_contacts, linking, mixing, ngram_join, personal_data, quality,
+from paddock.llm import (decontaminate, embedding_links, html_text, labelled_contacts, labelled_pages, linking, mixing, ngram_join, personal_data, quality,
                          queries, repeated_text, suffixes, token_files, url_filter, wavelet)
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -101,13 +101,42 @@ def test_mix_reaches_targets(spark, docs):
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_main_text():
+@pytest.fixture(scope="module")
+def labeller():
+    return html_text.train_labeller(labelled_pages.labelled_pages())
+
+
+def test_main_text(labeller):
     page = """<body class="with-sidebar"><header><h1>Site</h1></header><div class=cookie-notice><p>We use cookies to make this site better.</p></div>
     <h2>Title</h2><p>First &eacute; part with <a href=x>a link</a> in it.<p>Short.</p><div class="ad">Buy now!</div><script>"<p>no</p>"</script>
     <p>Last part, long enough to be a text.</p><form><label>Name</label></form><section id="comments"><p>I disagree with all of this.</p></section>
     <footer>c</footer>"""
-    assert html_text.main_text(page) == "Title\nFirst é part with a link in it.\nShort.\nLast part, long enough to be a text."
-    assert [html_text.main_text(x) for x in ("", "<p", "<nav><a>Home</a></nav>")] == ["", "", ""]
+    assert html_text.main_text(page, labeller) == "Title\nFirst é part with a link in it.\nShort.\nLast part, long enough to be a text."
+    assert [html_text.main_text(x, labeller) for x in ("", "<p", "<nav><a>Home</a></nav>")] == ["", "", ""]
+
+
+def test_cut_corrects_what_costs_alone_get_wrong(labeller):
+    """On made-up pages that the labeller hasn't seen."""
+    alone, wrong = html_text.Labeller(labeller.weights), {"alone": 0, "cut": 0, "all": 0}
+    for html, text in labelled_pages.labelled_pages(400, seed=5):
+        blocks, lines = html_text.page_blocks(html), text.split("\n")
+        wrong["all"] += len(blocks)
+        for name, used in (("alone", alone), ("cut", labeller)):
+            wrong[name] += sum(keep != (b.text in lines) for b, keep in zip(blocks, html_text.label_blocks(blocks, used)))
+    assert wrong["cut"] < 0.6 * wrong["alone"] and wrong["cut"] < 0.01 * wrong["all"]
+    links = "<div class=box><h3>Stay in touch</h3>" + "<p><a href=x>Follow us</a></p>" * 4 + "</div>"
+    article = f"<h1>Big news</h1><p>{'word ' * 60}</p><p><a href=y>The whole report</a></p><p>{'word ' * 60}</p>"
+    kept = html_text.main_text(f"{links}<div class=row>{article}</div>", labeller)
+    assert "The whole report" in kept and "Stay in touch" not in kept
+
+
+@pytest.mark.parametrize("length", [3, 60])
+def test_adverts_deep_in_an_article(labeller, length):
+    for name in labelled_pages.BOILERPLATE_NAMES:
+        for element in ("div", "p"):
+            page = (f'<main class=content><article class="post entry"><h1>Title</h1><div class="entry-content"><p>{"word " * 50}</p>'
+                    f'<{element} class="{name}">{"buy " * length}</{element}><p>{"word " * 50}</p></div></article></main>')
+            assert html_text.main_text(page, labeller).count("\n") == 2 and "buy" not in html_text.main_text(page, labeller)
 
 
 def test_minimum_cut_is_the_cheapest_labelling():
