@@ -176,7 +176,7 @@ class Layer:
         if partition_by:
             w = w.partitionBy(partition_by)
         w.saveAsTable(self.name(table))
-        self._set_rows(table, written.get["rows"])
+        self._set_rows(table, _rows_seen(written) or 0)
 
     def create_as(self, df: DataFrame, table: str) -> bool:
         """Materialise a query once; if the table exists nothing changes.  Returns True if created."""
@@ -207,7 +207,7 @@ class Layer:
         rows = df.select(*self.read(table).columns).observe(added, F.count(F.lit(1)).alias("rows"))
         self._forget_rows(table)
         rows.write.insertInto(self.name(table), overwrite=False)
-        self._set_rows(table, before + added.get["rows"])
+        self._set_rows(table, before + (_rows_seen(added) or 0))
 
     def _replace(self, rows: DataFrame, table: str, partition_by: str) -> None:
         with _dynamic_partition_overwrite(self.spark):
@@ -224,7 +224,7 @@ class Layer:
             replaced = scope_partitions(self.read(table), partition_by, rows).count()
             self._forget_rows(table)
             self._replace(rows, table, partition_by)
-        self._set_rows(table, before - replaced + written.get["rows"])
+        self._set_rows(table, before - replaced + (_rows_seen(written) or 0))
 
     def change_partitions(self, table: str, partition_by: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame],
                           may_empty: bool = False) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paddock.jobs import table_ops
 from paddock.jobs.ingest import fresh_layer
 from paddock.operators.changes import DuplicateKeyError, upsert_table
-from paddock.operators.tables import scope_partitions
+from paddock.operators.tables import scope_partitions, staged
 
 
 def rows(df):
@@ -100,3 +100,14 @@ def test_declared_tables_hold_equal_rows(spark, small):
     assert counts["MANAGED"] == counts["EXTERNAL"] > 0
     halves = [table.where(F.col("table_kind") == kind).drop("table_kind", "created_date") for kind in counts]
     assert halves[0].exceptAll(halves[1]).isEmpty()
+
+
+def test_tables_without_rows(spark):
+    layer = fresh_layer(spark, "empty")
+    with staged(spark.range(5).withColumn("p", F.lit(1)).where("id > 7"), "none") as none:
+        layer.save(none, "t", "p")
+        assert layer.row_count("t") == 0
+        layer.overwrite_partitions(spark.range(3).withColumn("p", F.lit(1)), "t", "p")
+        layer.overwrite_partitions(none, "t", "p")
+        layer.append(none, "t")
+    assert layer.row_count("t") == layer.read("t").count() == 3
