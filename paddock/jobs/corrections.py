@@ -41,7 +41,7 @@ def _take_back_rows(spark: SparkSession, source_dir: str, layer: Layer, name: st
     before = others.join(gone.select(*keys, "file_date").alias("g"), same & (F.col("o.file_date") < F.col("g.file_date")), "left_semi")
     with staged(shape_delivery(latest_per_key(before, spec.keys), name, data_source), name) as rows:
         layer.change_partitions(
-            name, spec.partition_by, gone.select(spec.partition_by),
+            name, spec.partition_by, gone,
             lambda old: old.where(~F.col("file_date").isin(file_dates)).unionByName(rows.select(*old.columns)), may_empty=True)
 
 
@@ -72,7 +72,7 @@ def add_status(spark: SparkSession, source_dir: str, layer: Layer) -> None:
     if "status_id" not in layer.read("results").columns:
         spark.sql(f"ALTER TABLE {layer.name('results')} ADD COLUMNS (status_id string)")
     lacking = layer.read("results").where("status_id is null").select("race_id")
-    layer.change_partitions("results", "race_id", lacking,
+    layer.change_partitions("results", feed("results").partition_by, lacking,
                             lambda old: with_status(old.drop("status_id"), read_feed(spark, source_dir, "results")))
 
 
@@ -80,7 +80,7 @@ def load_results_with_status(spark: SparkSession, source_dir: str, layer: Layer,
     """Load a delivery's results into a table that has the status."""
     delivered = read_delivery(spark, source_dir, "results", file_date)
     rows = with_status(shape_delivery(delivered, "results", data_source), delivered)
-    upsert_table(layer, "results", rows, list(feed("results").processed_keys), "race_id")
+    upsert_table(layer, "results", rows, list(feed("results").processed_keys), feed("results").partition_by)
 
 
 # Jobs over a folder of delivered feeds ------------------------------------------------------

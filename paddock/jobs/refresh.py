@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import merge_table, scope_partitions, upsert_table
+from paddock.operators.changes import merge_table, upsert_table
 from paddock.operators.current import latest_snapshot
-from paddock.operators.tables import Layer
+from paddock.operators.tables import Layer, scope_partitions
 from paddock.plans import presentation as P
 from paddock.plans.checks import deduplicate
 from paddock.sources.feeds import feed

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.jobs.common import CURRENT_SQL, current_race_results
 from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import delete_from_table, insert_missing, scope_partitions, update_table
+from paddock.operators.changes import delete_from_table, insert_missing, update_table
 from paddock.operators.current import current_feed, state_after
 from paddock.plans import presentation as P
 from paddock.session import work_dir
@@ -152,13 +152,12 @@ def insert_missing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     dates = delivery_dates(spark, source_dir, ["lap_times"])
     layer_table = fresh_layer(spark)
     laps = state_after(spark, source_dir, "lap_times", dates[-2]).select(*LAP_COLUMNS)
-    layer_table.save(laps, "lap_times", "race_id")
+    partition_by = feed("lap_times").partition_by
+    layer_table.save(laps, "lap_times", partition_by)
     source = feed("lap_times").to_processed(
         read_delivery(spark, source_dir, "lap_times", dates[-1]).dropDuplicates()).select(*LAP_COLUMNS)
-    target = layer_table.read("lap_times")
-    scoped = scope_partitions(target, "race_id", source.select("race_id").distinct())
-    layer_table.overwrite_partitions(insert_missing(scoped, source, ["race_id", "driver_id", "lap"]),
-                                     "lap_times", "race_id")
+    layer_table.change_partitions("lap_times", partition_by, source,
+                                  lambda old: insert_missing(old, source, ["race_id", "driver_id", "lap"]))
     return layer_table.read("lap_times").select(*LAP_COLUMNS)
 
 
@@ -178,7 +177,7 @@ WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.raceId = s.raceId AND t.driverId = s.d
 
 def _stored_results(spark: SparkSession, source_dir: str):
     layer = fresh_layer(spark)
-    layer.save(current_feed(spark, source_dir, "results"), "results", "race_id")
+    layer.save(current_feed(spark, source_dir, "results"), "results", feed("results").partition_by)
     return layer
 
 
@@ -186,7 +185,7 @@ def update_points_from_position(spark: SparkSession, source_dir: str) -> DataFra
     """Rewrite points as ``11 - position`` for top-ten rows of the stored results table."""
     layer = _stored_results(spark, source_dir)
     update_table(layer, "results", F.col("position") <= 10,
-                 {"points": F.lit(11) - F.col("position")}, "race_id")
+                 {"points": F.lit(11) - F.col("position")}, feed("results").partition_by)
     return layer.read("results").select("result_id", "race_id", "position", "points")
 
 
@@ -198,9 +197,9 @@ FROM cur_results
 
 
 def delete_low_finishers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delete rows classified below tenth from the stored results; emptied races are dropped."""
+    """Delete rows classified below tenth from the stored results; emptied partitions are dropped."""
     layer = _stored_results(spark, source_dir)
-    delete_from_table(layer, "results", F.col("position") > 10, "race_id")
+    delete_from_table(layer, "results", F.col("position") > 10, feed("results").partition_by)
     return layer.read("results").select("result_id", "race_id", "position", "points")
 
 
@@ -234,7 +233,7 @@ def quarantine_bad_results(spark: SparkSession, source_dir: str) -> DataFrame:
     stage_cols = feed("results").processed_columns() + ["file_date"]
     layer.save(checked.select(*stage_cols, "reason"), "results_checked")
     checked_rows = layer.read("results_checked")
-    layer.save(checked_rows.where(F.col("reason").isNull()).select(*stage_cols), "results", "race_id")
+    layer.save(checked_rows.where(F.col("reason").isNull()).select(*stage_cols), "results", feed("results").partition_by)
     layer.save(checked_rows.where(F.col("reason").isNotNull())
                .select("result_id", "race_id", "driver_id", "file_date", "reason"), "results_quarantine")
     layer.drop("results_checked")

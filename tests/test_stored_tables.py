@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.jobs import table_ops
-from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import DuplicateKeyError, upsert_table
-from paddock.operators.tables import scope_partitions, staged
+from paddock.jobs.ingest import fresh_layer, load_feed
+from paddock.operators.changes import DuplicateKeyError, delete_from_table, upsert_table
+from paddock.operators.tables import id_range, scope_partitions, staged
+from paddock.sources.landing import delivery_dates
 
 
 def rows(df):
@@ -81,6 +82,39 @@ def test_only_touched_partitions_are_read(spark):
     assert "PartitionFilters: [p" in scoped._jdf.queryExecution().toString()
 
 
+def test_neighbouring_ids_share_a_folder(spark):
+    layer, by = fresh_layer(spark, "ranges"), id_range("race")
+
+    def partitions():
+        return spark.sql(f"SHOW PARTITIONS {layer.name('t')}").count()
+
+    upsert_table(layer, "t", spark.range(2500).selectExpr("id as race", "'a' as v"), ["race"], by)
+    upsert_table(layer, "t", spark.createDataFrame([(2100, "b"), (9000, "b")], "race long, v string"), ["race"], by)
+    assert layer.read("t").columns == ["race", "v"] and partitions() == 4
+    assert rows(layer.read("t").where("v = 'b'")) == [(2100, "b"), (9000, "b")]
+    assert layer.row_count("t") == layer.read("t").count() == 2501
+    delete_from_table(layer, "t", F.col("race") >= 1999, by)
+    assert partitions() == 2 and layer.row_count("t") == layer.read("t").count() == 1999
+    assert [(r.table_name, r["columns"]) for r in layer.profile().collect()] == [("t", 2)]
+
+
+def test_a_processed_table_has_fewer_folders_than_races(spark, small):
+    layer = fresh_layer(spark, "folders")
+    load_feed(spark, small, layer, "results", delivery_dates(spark, small, ["results"])[0])
+    races = layer.read("results").select("race_id").distinct().count()
+    assert spark.sql(f"SHOW PARTITIONS {layer.name('results')}").count() < races
+
+
+def test_views_of_the_session_are_no_tables_of_a_layer(spark):
+    layer = fresh_layer(spark, "views")
+    layer.save(spark.range(3), "t")
+    spark.range(1).createOrReplaceTempView("a_view_of_the_session")
+    try:
+        assert layer.tables() == ["t"] and [r.table_name for r in layer.profile().collect()] == ["t"]
+    finally:
+        spark.catalog.dropTempView("a_view_of_the_session")
+
+
 def test_row_count_after_an_interrupted_load(spark, monkeypatch):
     layer = fresh_layer(spark, "interrupted")
     layer.save(spark.range(2), "t")
