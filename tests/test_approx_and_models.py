@@ -1,15 +1,18 @@
 """Approximate and learned queries against exact counts and held-out accuracy."""
 
+import datetime
 import math
 import os
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paddock.jobs import analysis, models
 from paddock.operators.current import current_feed
+from paddock.plans import models as M
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +76,15 @@ def test_podium_model_beats_grid(spark, medium):
     grid_auc = BinaryClassificationEvaluator(rawPredictionCol="g", labelCol="label").evaluate(joined)
     assert pred.where((F.col("p_podium") < 0) | (F.col("p_podium") > 1)).count() == 0
     assert model_auc >= grid_auc
+
+
+def test_podium_model_scores_after_an_observed_query(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    races = spark.createDataFrame([(r, 2015 + r, datetime.date(2015 + r, 5, 1)) for r in range(8)],
+                                  "race_id long, race_year int, race_date date")
+    results = spark.createDataFrame([(10 * r + d, r, d, d % 3, d, d, 10.0 - d) for r in range(8) for d in range(1, 7)],
+                                    "result_id long, race_id long, driver_id long, constructor_id long, grid int, position int, points float")
+    qualifying = spark.createDataFrame([], "qualify_id long, race_id long, driver_id long, q1 string, q2 string, q3 string")
+    chances = {r.result_id: r.p_podium for r in M.podium_model(results, races, qualifying).collect()}
+    assert set(chances) == {10 * r + d for r in (6, 7) for d in range(1, 7)}
+    assert all((chances[k] > 0.5) == (k % 10 <= 3) for k in chances)
