@@ -159,17 +159,15 @@ def validate_feed(df: DataFrame, name: str) -> DataFrame:
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    totals = df.groupBy("file_date").agg(F.count(F.lit(1)).alias("rows"),
-                                         F.count_if(null_key).alias("null_keys"))
-    distinct_rows = df.dropDuplicates()
-    distinct_counts = distinct_rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    key_rows = (distinct_rows.where(~null_key).groupBy("file_date", *keys)
-                .agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                .groupBy("file_date").agg(F.count(F.lit(1)).alias("repeated_keys")))
-    return (totals.join(distinct_counts, "file_date").join(key_rows, "file_date", "left")
-            .select(F.lit(name).alias("feed"), "file_date", "rows", "null_keys",
-                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-                    F.coalesce("repeated_keys", F.lit(0)).cast("bigint").alias("repeated_keys")))
+    # Dealt by key, equal rows and rows of equal key both meet, so the rows move once.
+    distinct_rows = (df.where(F.col("file_date").isNotNull()).repartition("file_date", *keys)
+                     .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    per_key = distinct_rows.groupBy("file_date", *keys).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    return (per_key.groupBy("file_date")
+            .agg(F.sum("_rows").alias("rows"), F.sum(F.when(null_key, F.col("_rows")).otherwise(0)).alias("null_keys"),
+                 F.sum(F.col("_rows") - F.col("_distinct")).alias("repeated_rows"),
+                 F.count_if(~null_key & (F.col("_distinct") > 1)).alias("repeated_keys"))
+            .select(F.lit(name).alias("feed"), "file_date", "rows", "null_keys", "repeated_rows", "repeated_keys"))
 
 
 def validate_deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
