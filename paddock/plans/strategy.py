@@ -96,10 +96,12 @@ def team_pace_gap(laps: DataFrame, results: DataFrame, races: DataFrame) -> Data
     team_of = (results.where(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
                .select("race_id", "driver_id", "constructor_id").distinct())
     timed = laps.where(F.col("milliseconds").isNotNull())
-    fastest = timed.groupBy("race_id").agg(F.min("milliseconds").alias("fastest"))
-    team_best = (timed.join(team_of, ["race_id", "driver_id"])
-                 .groupBy("race_id", "constructor_id").agg(F.min("milliseconds").alias("best")))
-    gaps = (team_best.join(fastest, "race_id").join(races.select("race_id", "race_year"), "race_id")
+    # All that follows needs each driver's best lap alone, so the laps are read and moved once.
+    driver_best = (timed.groupBy("race_id", "driver_id").agg(F.min("milliseconds").alias("best"))
+                   .withColumn("fastest", F.min("best").over(Window.partitionBy("race_id"))))
+    team_best = (driver_best.join(team_of, ["race_id", "driver_id"])
+                 .groupBy("race_id", "constructor_id").agg(F.min("best").alias("best"), F.min("fastest").alias("fastest")))
+    gaps = (team_best.join(races.select("race_id", "race_year"), "race_id")
             .withColumn("gap", F.try_divide("best", "fastest") - 1))
     return (gaps.groupBy("race_year", "constructor_id")
             .agg(F.count(F.lit(1)).alias("races"), F.median("gap").alias("median_gap")))

@@ -1,6 +1,7 @@
 """Checks and analyses over large feeds read their rows once."""
 
 from paddock.plans.checks import validate_feed
+from paddock.plans.strategy import team_pace_gap
 
 
 def reads(df, column):
@@ -15,3 +16,11 @@ def test_a_feed_is_validated_in_one_pass(spark):
     report = validate_feed(laps, "lap_times")
     assert sorted(map(tuple, report.collect())) == [("lap_times", "d1", 4, 1, 1, 1), ("lap_times", "d2", 1, 0, 0, 0)]
     assert reads(report, "position") + reads(report, "file_date") <= 2
+
+
+def test_the_pace_gap_reads_the_laps_once(spark):
+    laps = spark.createDataFrame([(1, 1, 1, 100), (1, 2, 1, 110), (1, 3, 1, 80), (1, 2, 2, None)], "race_id long, driver_id long, lap int, milliseconds int")
+    results = spark.createDataFrame([(1, 1, 7), (1, 2, 8), (1, 3, None)], "race_id long, driver_id long, constructor_id long")
+    gap = team_pace_gap(laps, results, spark.createDataFrame([(1, 2020)], "race_id long, race_year int"))
+    assert {(r.constructor_id, r.races, round(r.median_gap, 6)) for r in gap.collect()} == {(7, 1, 0.25), (8, 1, 0.375)}
+    assert reads(gap, "milliseconds") == 1
