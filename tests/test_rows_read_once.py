@@ -1,5 +1,10 @@
-"""Checks and analyses over large feeds read their rows once."""
+"""Checks and analyses over large feeds read their rows once, and loads settle repeated rows in one pass."""
 
+import pytest
+
+from paddock.jobs.ingest import fresh_layer
+from paddock.operators.changes import DuplicateKeyError, one_row_per_key, upsert_table
+from paddock.operators.tables import id_range
 from paddock.plans.checks import validate_feed
 from paddock.plans.strategy import team_pace_gap
 
@@ -24,3 +29,19 @@ def test_the_pace_gap_reads_the_laps_once(spark):
     gap = team_pace_gap(laps, results, spark.createDataFrame([(1, 2020)], "race_id long, race_year int"))
     assert {(r.constructor_id, r.races, round(r.median_gap, 6)) for r in gap.collect()} == {(7, 1, 0.25), (8, 1, 0.375)}
     assert reads(gap, "milliseconds") == 1
+
+
+def test_equal_rows_are_loaded_once_and_different_rows_of_a_key_are_refused(spark):
+    by, keys = id_range("race"), ["id", "race"]
+
+    def source(rows):
+        return one_row_per_key(spark.createDataFrame(rows, "id long, race long, v string"), keys, by)
+
+    layer = fresh_layer(spark, "once")
+    upsert_table(layer, "t", source([(1, 1, "a"), (1, 1, "a"), (1, 2000, None), (None, 1, "b"), (None, 1, "c")]), keys, by, unique=True, clustered=True)
+    stored = {(1, 1, "a"), (1, 2000, None), (None, 1, "b"), (None, 1, "c")}
+    assert {(r.id, r.race, r.v) for r in layer.read("t").collect()} == stored and layer.row_count("t") == 4
+    for table in ("t", "new"):
+        with pytest.raises(DuplicateKeyError):
+            upsert_table(layer, table, source([(1, 1, "a"), (1, 1, "d")]), keys, by, unique=True, clustered=True)
+    assert {(r.id, r.race, r.v) for r in layer.read("t").collect()} == stored and layer.tables() == ["t"]
