@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from paddock.jobs.common import CURRENT_SQL, current_race_results
 from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import delete_from_table, insert_missing, update_table
-from paddock.operators.current import current_feed, state_after
+from paddock.operators.changes import delete_from_table, insert_missing_into_table, update_table
+from paddock.operators.current import current_feed, state_after, state_to_store
 from paddock.plans import presentation as P
 from paddock.session import work_dir
 from paddock.sources.feeds import feed
@@ -151,13 +151,12 @@ def insert_missing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store lap times up to the third delivery, then insert only new keys from the fourth."""
     dates = delivery_dates(spark, source_dir, ["lap_times"])
     layer_table = fresh_layer(spark)
-    laps = state_after(spark, source_dir, "lap_times", dates[-2]).select(*LAP_COLUMNS)
     partition_by = feed("lap_times").partition_by
-    layer_table.save(laps, "lap_times", partition_by)
+    laps = state_to_store(spark, source_dir, "lap_times", dates[-2]).select(*LAP_COLUMNS, partition_by)
+    layer_table.save(laps, "lap_times", partition_by, clustered=True)
     source = feed("lap_times").to_processed(
         read_delivery(spark, source_dir, "lap_times", dates[-1]).dropDuplicates()).select(*LAP_COLUMNS)
-    layer_table.change_partitions("lap_times", partition_by, source,
-                                  lambda old: insert_missing(old, source, ["race_id", "driver_id", "lap"]))
+    insert_missing_into_table(layer_table, "lap_times", source, ["race_id", "driver_id", "lap"], partition_by)
     return layer_table.read("lap_times").select(*LAP_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paddock.jobs import table_ops
 from paddock.jobs.ingest import fresh_layer, load_feed
-from paddock.operators.changes import DuplicateKeyError, delete_from_table, upsert_table
+from paddock.operators.changes import DuplicateKeyError, delete_from_table, insert_missing_into_table, upsert_table
 from paddock.operators.tables import id_range, scope_partitions, staged
 from paddock.sources.landing import delivery_dates
 
@@ -145,3 +145,15 @@ def test_tables_without_rows(spark):
         layer.overwrite_partitions(none, "t", "p")
         layer.append(none, "t")
     assert layer.row_count("t") == layer.read("t").count() == 3
+
+
+def test_an_insert_only_merge_rewrites_no_stored_file(spark):
+    layer, by, keys = fresh_layer(spark, "inserts"), id_range("race"), ["race", "id"]
+    schema = "race long, id long, v string"
+    layer.save(spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (2000, 1, "a"), (1, None, "a")], schema), "t", by)
+    before = set(layer.read("t").inputFiles())
+    source = spark.createDataFrame([(1, 1, "b"), (1, 3, "b"), (1, None, "b"), (5000, 1, "b"), (None, 1, "b")], schema)
+    insert_missing_into_table(layer, "t", source, keys, by)
+    assert sorted(map(str, map(tuple, layer.read("t").collect()))) == sorted(map(str, [
+        (1, 1, "a"), (1, 2, "a"), (2000, 1, "a"), (1, None, "a"), (1, 3, "b"), (1, None, "b"), (5000, 1, "b"), (None, 1, "b")]))
+    assert before < set(layer.read("t").inputFiles()) and layer.row_count("t") == 8
