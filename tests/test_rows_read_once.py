@@ -45,3 +45,19 @@ def test_equal_rows_are_loaded_once_and_different_rows_of_a_key_are_refused(spar
         with pytest.raises(DuplicateKeyError):
             upsert_table(layer, table, source([(1, 1, "a"), (1, 1, "d")]), keys, by, unique=True, clustered=True)
     assert {(r.id, r.race, r.v) for r in layer.read("t").collect()} == stored and layer.tables() == ["t"]
+
+
+def test_an_upsert_of_new_keys_rewrites_no_stored_file(spark):
+    by, keys = id_range("race"), ["id", "race"]
+    layer = fresh_layer(spark, "new_keys")
+
+    def load(rows):
+        upsert_table(layer, "t", spark.createDataFrame(rows, "id long, race long, v string"), keys, by)
+        return set(layer.read("t").inputFiles()), {(r.id, r.race, r.v) for r in layer.read("t").collect()}
+
+    first, _ = load([(1, 1, "a"), (1, 2000, "a")])
+    second, _ = load([(2, 1, "b"), (1, 5000, "b"), (1, None, "b")])
+    assert first < second
+    third, stored = load([(2, 1, "c"), (2, 2000, "c")])
+    assert stored == {(1, 1, "a"), (2, 1, "c"), (1, 2000, "a"), (2, 2000, "c"), (1, 5000, "b"), (1, None, "b")}
+    assert len(third & first) == 1 and layer.row_count("t") == 6
