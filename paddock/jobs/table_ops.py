@@ -176,7 +176,7 @@ WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.raceId = s.raceId AND t.driverId = s.d
 
 def _stored_results(spark: SparkSession, source_dir: str):
     layer = fresh_layer(spark)
-    layer.save(current_feed(spark, source_dir, "results"), "results", feed("results").partition_by)
+    layer.save(state_to_store(spark, source_dir, "results"), "results", feed("results").partition_by, clustered=True)
     return layer
 
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import DuplicateKeyError, one_row_per_key, upsert_table
+from paddock.operators.changes import DuplicateKeyError, one_row_per_key, update_table, upsert_table
 from paddock.operators.tables import id_range
 from paddock.plans.checks import validate_feed
 from paddock.plans.strategy import team_pace_gap
@@ -61,3 +63,14 @@ def test_an_upsert_of_new_keys_rewrites_no_stored_file(spark):
     third, stored = load([(2, 1, "c"), (2, 2000, "c")])
     assert stored == {(1, 1, "a"), (2, 1, "c"), (1, 2000, "a"), (2, 2000, "c"), (1, 5000, "b"), (1, None, "b")}
     assert len(third & first) == 1 and layer.row_count("t") == 6
+
+
+def test_changes_of_single_rows_are_written_where_they_are_read(spark, monkeypatch):
+    layer, by, gathered = fresh_layer(spark, "in_place"), id_range("race"), []
+    layer.save(spark.createDataFrame([(1, 1), (2, 1), (3, 2000), (4, 5000)], "id long, race long"), "t", by)
+    frame = type(spark.range(1))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *a: gathered.append(name) or hint(self, name, *a))
+    update_table(layer, "t", F.col("id") == 3, {"id": F.lit(30)}, by)
+    assert {tuple(r) for r in layer.read("t").collect()} == {(1, 1), (2, 1), (30, 2000), (4, 5000)} and layer.row_count("t") == 4
+    assert not gathered
