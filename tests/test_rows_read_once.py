@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.jobs.ingest import fresh_layer
-from paddock.operators.changes import DuplicateKeyError, one_row_per_key, update_table, upsert_table
+from paddock.operators.changes import DuplicateKeyError, delete_from_table, one_row_per_key, update_table, upsert_table
 from paddock.operators.tables import id_range
 from paddock.plans.checks import validate_feed
 from paddock.plans.strategy import team_pace_gap
@@ -72,5 +72,6 @@ def test_changes_of_single_rows_are_written_where_they_are_read(spark, monkeypat
     hint = frame.hint
     monkeypatch.setattr(frame, "hint", lambda self, name, *a: gathered.append(name) or hint(self, name, *a))
     update_table(layer, "t", F.col("id") == 3, {"id": F.lit(30)}, by)
-    assert {tuple(r) for r in layer.read("t").collect()} == {(1, 1), (2, 1), (30, 2000), (4, 5000)} and layer.row_count("t") == 4
-    assert not gathered
+    delete_from_table(layer, "t", F.col("id").isin(1, 4), by)
+    assert {tuple(r) for r in layer.read("t").collect()} == {(2, 1), (30, 2000)} and layer.row_count("t") == 2
+    assert not gathered and spark.sql(f"SHOW PARTITIONS {layer.name('t')}").count() == 2
