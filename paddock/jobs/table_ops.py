@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock.jobs.common import CURRENT_SQL, current_race_results
 from paddock.jobs.ingest import fresh_layer
 from paddock.operators.changes import delete_from_table, insert_missing_into_table, update_table
-from paddock.operators.current import current_feed, state_after, state_to_store
+from paddock.operators.current import state_after, state_to_store
 from paddock.plans import presentation as P
 from paddock.session import work_dir
 from paddock.sources.feeds import feed
@@ -226,17 +226,20 @@ def validate_results(results: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split current results into the processed table and a quarantine table with reasons."""
-    layer = fresh_layer(spark)
-    checked = validate_results(current_feed(spark, source_dir, "results"), read_feed(spark, source_dir, "drivers"))
-    stage_cols = feed("results").processed_columns() + ["file_date"]
-    layer.save(checked.select(*stage_cols, "reason"), "results_checked")
-    checked_rows = layer.read("results_checked")
-    layer.save(checked_rows.where(F.col("reason").isNull()).select(*stage_cols), "results", feed("results").partition_by)
-    layer.save(checked_rows.where(F.col("reason").isNotNull())
+    """Split current results into the processed table and a quarantine table with reasons.
+
+    The few failing rows are found and stored first, from the columns that the rules need.  All others go to the processed
+    table in one pass.
+    """
+    layer, keys = fresh_layer(spark), list(feed("results").processed_keys)
+    current = state_to_store(spark, source_dir, "results")
+    checked = validate_results(current, read_feed(spark, source_dir, "drivers"))
+    layer.save(checked.where(F.col("reason").isNotNull())
                .select("result_id", "race_id", "driver_id", "file_date", "reason"), "results_quarantine")
-    layer.drop("results_checked")
-    return layer.read("results_quarantine")
+    failed = layer.read("results_quarantine")
+    passed = current.dropna(subset=keys).join(failed.select(*keys), keys, "left_anti")
+    layer.save(passed, "results", feed("results").partition_by, clustered=True)
+    return failed
 
 
 QUARANTINE_BAD_RESULTS_SQL = "WITH " + CURRENT_SQL + """,

@@ -4,11 +4,13 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from paddock.jobs import table_ops
 from paddock.jobs.ingest import fresh_layer
 from paddock.operators.changes import DuplicateKeyError, delete_from_table, one_row_per_key, update_table, upsert_table
 from paddock.operators.tables import id_range
 from paddock.plans.checks import validate_feed
 from paddock.plans.strategy import team_pace_gap
+from paddock.sources.landing import feed_schema
 
 
 def reads(df, column):
@@ -75,3 +77,19 @@ def test_changes_of_single_rows_are_written_where_they_are_read(spark, monkeypat
     delete_from_table(layer, "t", F.col("id").isin(1, 4), by)
     assert {tuple(r) for r in layer.read("t").collect()} == {(2, 1), (30, 2000)} and layer.row_count("t") == 2
     assert not gathered and spark.sql(f"SHOW PARTITIONS {layer.name('t')}").count() == 2
+
+
+def test_checked_results_are_stored_once(spark, monkeypatch, tmp_path):
+    # Made up for the test: the second delivery corrects result 3, and four results break a rule each.
+    results = [(1, 1, 7, 5, 1.0, "d1"), (2, 1, 8, 5, 1.0, "d1"), (3, 1, 7, None, 1.0, "d1"), (3, 1, 7, 5, 1.0, "d2"), (4, 1, 7, None, 1.0, "d1"),
+               (5, 2000, 7, 5, -1.0, "d1"), (None, 1, 7, 5, 1.0, "d1"), (6, 2000, 7, 5, 0.0, "d1")]
+    names = ["resultId", "raceId", "driverId", "constructorId", "points", "file_date"]
+    for feed, rows in (("results", [dict(zip(names, r)) for r in results]), ("drivers", [{"driverId": 7, "file_date": d} for d in ("d1", "d2")])):
+        spark.createDataFrame(rows, feed_schema(feed)).write.parquet(f"{tmp_path}/{feed}.parquet")
+    layer, saved = fresh_layer(spark, "checked"), []
+    save = layer.save
+    monkeypatch.setattr(layer, "save", lambda df, table, *a, **b: saved.append(table) or save(df, table, *a, **b))
+    monkeypatch.setattr(table_ops, "fresh_layer", lambda *_: layer)
+    failed = {(r.result_id, r.reason) for r in table_ops.quarantine_bad_results(spark, str(tmp_path)).collect()}
+    assert failed == {(None, "null_key"), (2, "unknown_driver"), (4, "null_constructor"), (5, "bad_points")}
+    assert sorted(r.result_id for r in layer.read("results").collect()) == [1, 3, 6] and sorted(saved) == ["results", "results_quarantine"]
